@@ -126,9 +126,11 @@ def _stage():
     return lookup("startup_stage", STAGE, STAGE_DEFAULT)
 
 
-def clipped_features(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Features]:
-    """Clip age at 18, fill over both tables, scale A ratings, binaries, stage, dummies, scale on train."""
-    both = clean.tag_train_test(train, test).withColumn("founder_age", clean.clip_lower("founder_age", 18))
+def scale_a_recipe(both: DataFrame, clip: bool) -> tuple[DataFrame, Features]:
+    """Fills over every row, start age, scale A on five ratings, four binaries, stage, dummies,
+    then scaling by the ``is_train == 1`` rows. With ``clip`` ages below 18 become 18 first."""
+    if clip:
+        both = both.withColumn("founder_age", clean.clip_lower("founder_age", 18))
     med = clean.exact_medians(both, ["monthly_revenue_generated", "years_since_founding", "num_dependents"])
     mode = clean.modes(both, ["team_size_category"])
     d = clean.fill_values(both, {**med, **mode, "work_life_balance_rating": "Unknown",
@@ -147,6 +149,11 @@ def clipped_features(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Feat
     return _scale_all(wide, feats), feats
 
 
+def clipped_features(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Features]:
+    """Clip age at 18, fill over both tables, scale A ratings, binaries, stage, dummies, scale on train."""
+    return scale_a_recipe(clean.tag_train_test(train, test), clip=True)
+
+
 def pruned_features(train: DataFrame, test: DataFrame) -> tuple[DataFrame, Features]:
     """Drop five columns, median then log revenue, clip age, start age, scale A, dummies, scale on train."""
     dropped = ["founder_role", "leadership_scope", "founder_visibility", "innovation_support", "team_size_category"]
