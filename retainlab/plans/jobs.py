@@ -24,7 +24,8 @@ from retainlab.operators.labels import latest_labelled, majority_vote
 from retainlab.operators.models import PRESETS, Budget, Spec, assemble, build, positive_probability, training_curve
 from retainlab.operators.split import stratified_folds, stratified_split
 from retainlab.plans import recipes
-from retainlab.plans.modeling import QUERY_BUDGET, SEARCH_BUDGET, Matrix, latest_test_rows, standard_matrix
+from retainlab.plans.modeling import QUERY_BUDGET, SEARCH_BUDGET, Matrix, cache_matrix, latest_test_rows, \
+    standard_matrix
 from retainlab.session import work_path
 from retainlab.sources.founders import ID, LABEL, LABELS_FILE_SCHEMA, read_founders, table_path, write_labels
 
@@ -217,7 +218,7 @@ def interaction_matrices(spark: SparkSession, folder: str) -> tuple[Matrix, Data
     rest = [c for c in tests.columns if c not in (ID, "recorded_at")]
     tests = tests.groupBy(ID).agg(F.max(F.struct("recorded_at", *rest)).alias("__r")).select(
         ID, *[F.col(f"__r.{c}").alias(c) for c in ["recorded_at", *rest]])
-    m = Matrix(assemble(units, feats.columns).withColumn("label", F.col("y").cast("double")).cache(),
+    m = Matrix(cache_matrix(assemble(units, feats.columns).withColumn("label", F.col("y").cast("double"))),
                feats.columns, feats.names)
     return m, assemble(tests, feats.columns).cache()
 
@@ -387,7 +388,7 @@ def _recipe_matrices(spark: SparkSession, folder: str, recipe) -> tuple[Matrix,
     rest = [c for c in tests.columns if c not in (ID, "recorded_at")]
     tests = tests.groupBy(ID).agg(F.max(F.struct("recorded_at", *rest)).alias("__r")).select(
         ID, *[F.col(f"__r.{c}").alias(c) for c in ["recorded_at", *rest]])
-    m = Matrix(assemble(units, feats.columns).withColumn("label", F.col("y").cast("double")).cache(),
+    m = Matrix(cache_matrix(assemble(units, feats.columns).withColumn("label", F.col("y").cast("double"))),
                feats.columns, feats.names)
     return m, assemble(tests, feats.columns).cache()
 

@@ -11,6 +11,7 @@ with the cap and a proportionally larger learning rate (at most 0.3).
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ from retainlab.functions.scales import label_code
 from retainlab.sources.founders import ID, LABEL, TIME, read_founders, table_path
 
 QUERY_BUDGET = Budget(max_trees=40, max_iter=100, max_forest_trees=100, max_forest_depth=12)
-SEARCH_BUDGET = Budget(max_trees=8, max_iter=40, max_forest_trees=20, max_forest_depth=12)
+SEARCH_BUDGET = Budget(max_trees=4, max_iter=30, max_forest_trees=10, max_forest_depth=10)
+# Rows per partition of a cached feature matrix; small matrices become one task per job.
+MATRIX_PARTITION_ROWS = 200_000
 
 
 @dataclass
@@ -43,11 +46,17 @@ class Matrix:
         return s.where(~F.col("holdout")).drop("holdout"), s.where(F.col("holdout")).drop("holdout")
 
 
+def cache_matrix(df: DataFrame) -> DataFrame:
+    """Cache a feature matrix with partitions sized by its row count (about 200k rows each)."""
+    n = df.count()
+    out = df.repartition(max(1, math.ceil(n / MATRIX_PARTITION_ROWS))).cache()
+    out.count()
+    return out
+
+
 def _finish(wide: DataFrame, cols, names, state=None) -> Matrix:
     df = assemble(wide, cols).withColumn("label", F.col("y").cast("double")).withColumn("y", F.col("y").cast("int"))
-    df = df.cache()
-    df.count()
-    return Matrix(df, list(cols), list(names), state)
+    return Matrix(cache_matrix(df), list(cols), list(names), state)
 
 
 def standard_matrix(spark: SparkSession, folder: str) -> Matrix:
