@@ -41,11 +41,11 @@ def test_standard_features_match_sql_on_small_tables(spark, data_dir):
 
 def test_one_hot_values_sum_to_one_per_training_row_and_column(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
-    long = ft.one_hot_nominals(spark, folder).where(F.col("is_train") == 1)
-    per = long.withColumn("col", F.split("feature", "=").getItem(0)) \
-        .groupBy("founder_id", "recorded_at", "col").agg(F.sum("value").alias("s"), F.count("*").alias("k"))
-    # repeated rows double both the sum and the count, so compare the sum with the number of copies
-    levels = per.groupBy("col").agg(F.max("k").alias("levels"))
+    long = ft.one_hot_nominals(spark, folder).where(F.col("is_train") == 1) \
+        .withColumn("col", F.split("feature", "=").getItem(0))
+    per = long.groupBy("founder_id", "recorded_at", "col").agg(F.sum("value").alias("s"), F.count("*").alias("k"))
+    # repeated rows multiply both the sum and the count, so compare the sum with the number of copies
+    levels = long.groupBy("col").agg(F.countDistinct("feature").alias("levels"))
     bad = per.join(levels, "col").where(F.col("s") * F.col("levels") != F.col("k"))
     assert bad.count() == 0
 
