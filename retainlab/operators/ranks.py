@@ -94,13 +94,45 @@ def prefix_sums(df: DataFrame, group_cols: Sequence[str], bucket_cols: Sequence[
     return out.drop(*[f"{c}__offset" for c in sum_cols])
 
 
+def _null_last_bucket(bucket: str, buckets: int) -> Column:
+    """The bucket column with nulls moved to a bucket after every value bucket."""
+    return F.coalesce(F.col(bucket), F.lit(buckets + 1))
+
+
+def _chain_buckets(keyed: DataFrame, sort_cols: Sequence[str], buckets: int, rows: int) -> tuple[DataFrame, list[str]]:
+    """Order-preserving bucket columns for a multi-key order.
+
+    The first key is bucketed by its quantiles. A later key only subdivides a
+    bucket chain in which every earlier key is constant (a heavy value), so the
+    bucket tuple never contradicts the order; elsewhere its bucket is 0.
+    """
+    first = f"{sort_cols[0]}__b"
+    keyed = fit_bucketizer(keyed, [sort_cols[0]], [first], buckets).transform(keyed)
+    keyed = keyed.withColumn(first, _null_last_bucket(first, buckets).cast("int")).withColumn("__const", F.lit(True))
+    bcols = [first]
+    for i in range(1, len(sort_cols)):
+        prev, cur, out = sort_cols[i - 1], sort_cols[i], f"{sort_cols[i]}__b"
+        stats = keyed.groupBy(*bcols).agg(
+            (F.min(F.col(prev)).eqNullSafe(F.max(F.col(prev))) & F.min("__const")).alias("__const_next"))
+        if min(rows, buckets ** i) <= BROADCAST_ROWS:
+            stats = F.broadcast(stats)
+        keyed = keyed.join(stats, bcols).drop("__const").withColumnRenamed("__const_next", "__const")
+        heavy = keyed.where(F.col("__const"))
+        bucketizer = fit_bucketizer(heavy, [cur], [out], buckets)
+        keyed = bucketizer.transform(keyed).withColumn(
+            out, F.when(F.col("__const"), _null_last_bucket(out, buckets)).otherwise(F.lit(0)).cast("int"))
+        bcols.append(out)
+    return keyed.drop("__const"), bcols
+
+
 def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], group_cols: Sequence[str] = (),
                 rows: int | None = None, rank_col: str = "rank") -> DataFrame:
     """1-based row number of every row in ``order`` (a list of (column, ascending)).
 
-    Ranks restart per ``group_cols`` value. The order should be unique; ties get
-    distinct ranks in no fixed order. Keys are bucketed one after another, so a
-    heavy value of the first key is split by the later ones.
+    Ranks restart per ``group_cols`` value. Nulls come last in either direction.
+    The order should be unique; ties get distinct ranks in no fixed order. Rows
+    are range-bucketed by the first key; a heavy value of one key is split
+    further by the next, so no task ranks more than about one bucket of rows.
     """
     group_cols = list(group_cols)
     n = rows if rows is not None else df.count()
@@ -111,11 +143,14 @@ def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], group_cols: Se
         k = f"__rk{i}"
         keyed = keyed.withColumn(k, F.col(name).cast("double") if asc else -F.col(name).cast("double"))
         sort_cols.append(k)
-    keyed, bcols, _ = with_buckets(keyed, sort_cols, per_key)
+    if per_key == 1:
+        keyed, bcols = keyed.withColumn("__rk__b", F.lit(0)), ["__rk__b"]
+    else:
+        keyed, bcols = _chain_buckets(keyed, sort_cols, per_key, n)
     keyed = keyed.withColumn("__one", F.lit(1))
-    order_exprs = [F.col(name).asc_nulls_first() if asc else F.col(name).desc_nulls_last() for name, asc in order]
+    order_exprs = [F.col(name).asc_nulls_last() if asc else F.col(name).desc_nulls_last() for name, asc in order]
     ranked = prefix_sums(keyed, group_cols, bcols, order_exprs, ["__one"],
-                         max_offset_rows=min(n, per_key ** len(bcols)))
+                         max_offset_rows=min(n, per_key * len(bcols) ** 2))
     ranked = ranked.withColumn(rank_col, (F.col("__one_before") + 1).cast("long"))
     return ranked.drop(*sort_cols, *bcols, "__one", "__one_before", "__one_total")
 
