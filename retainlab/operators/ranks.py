@@ -114,8 +114,10 @@ def _chain_buckets(keyed: DataFrame, sort_cols: Sequence[str], buckets: int, row
         prev, cur, out = sort_cols[i - 1], sort_cols[i], f"{sort_cols[i]}__b"
         stats = keyed.groupBy(*bcols).agg(
             (F.min(F.col(prev)).eqNullSafe(F.max(F.col(prev))) & F.min("__const")).alias("__const_next"))
-        if min(rows, buckets ** i) <= BROADCAST_ROWS:
-            stats = F.broadcast(stats)
+        # One row per bucket chain: a small table, joined as a local relation so the plan does not double.
+        small = stats.limit(BROADCAST_ROWS + 1).collect()
+        if len(small) <= BROADCAST_ROWS:
+            stats = F.broadcast(keyed.sparkSession.createDataFrame(small, stats.schema))
         keyed = keyed.join(stats, bcols).drop("__const").withColumnRenamed("__const_next", "__const")
         heavy = keyed.where(F.col("__const"))
         bucketizer = fit_bucketizer(heavy, [cur], [out], buckets)

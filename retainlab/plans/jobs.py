@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -454,8 +455,11 @@ def clean_split_features(spark: SparkSession, folder: str, seed: int = 42) -> Da
     train = read_founders(spark, table_path(folder, "founder_train"))
     rows = clean.filter_valid(clean.dedupe(train)).withColumn("y", label_code(LABEL)).where(F.col("y").isNotNull())
     rows = rows.withColumn("__row", F.xxhash64(*train.columns))
-    split = stratified_split(rows, "y", "__row", 0.2, seed).cache()
-    split.count()
+    # Cut the lineage: the cleaned rows are written once to a new folder in the shared
+    # checkpoint folder, so ranking and lost executors re-read them instead of re-deriving.
+    path = work_path(spark, "clean_split_features", uuid.uuid4().hex)
+    rows.write.mode("errorifexists").parquet(path)
+    split = stratified_split(spark.read.parquet(path), "y", "__row", 0.2, seed)
     both = split.withColumn("is_train", F.when(F.col("holdout"), 0).otherwise(1)).drop("holdout", "y", "__row")
     wide, feats = recipes.scale_a_recipe(both, clip=False)
     return to_long(wide, feats, ["is_train", ID, "recorded_at"]).select(
