@@ -74,3 +74,17 @@ def test_prediction_vote_job_fills_every_template_row(spark, sf001, tmp_path):
     assert out.count() == template.count()
     assert out.where(F.col("retention_status").isNull()).count() == 0
     assert_same(out, sf001, votes_sql.PREDICTION_VOTE_JOB_SQL)
+
+
+def test_clean_split_holds_out_a_fifth_of_the_cleaned_rows(spark, data_dir):
+    from retainlab.plans import jobs
+    folder = f"{data_dir}/sf0.001"
+    long = jobs.clean_split_features(spark, folder)
+    n_feat = long.select("feature").distinct().count()
+    per_row = long.groupBy("is_train", "founder_id", "recorded_at").count()
+    # repeated rows are dropped before the split, so each row carries every feature once
+    assert per_row.where(F.col("count") % n_feat != 0).count() == 0
+    copies = per_row.select("is_train", (F.col("count") / n_feat).alias("k"))
+    total = copies.agg(F.sum("k")).collect()[0][0]
+    held = copies.where(F.col("is_train") == 0).agg(F.sum("k")).collect()[0][0]
+    assert held == -(-int(total) * 2 // 10)
