@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import bpe, exact_dedup, sharding, token_counts
+from retainlab.llm import bpe, exact_dedup, near_dedup, sharding, token_counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -40,3 +40,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in one of 16 shards of nearly equal size."""
     return sharding.shard_by_bytes(_table(spark, folder, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the class of its near copies."""
+    return near_dedup.find_near_copies(_table(spark, folder, "documents"))

@@ -148,3 +148,14 @@ class Memo:
         """Remember new keys, given in ascending order."""
         at = np.searchsorted(self.keys, keys)
         self.keys, self.values = np.insert(self.keys, at, keys), np.insert(self.values, at, values)
+
+
+def shingles(texts: Sequence[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``length`` words of each text, and where each text's runs begin. A text with
+    fewer words has one run of all its words; a text without words has none."""
+    hashes, first = word_hashes(texts)
+    words = np.diff(first)
+    counts = np.where(words >= length, words - length + 1, np.minimum(words, 1))
+    begins = np.concatenate([[0], np.cumsum(counts)])
+    start = np.repeat(first[:-1] - begins[:-1], counts) + np.arange(int(counts.sum()))
+    return stretch(running_state(hashes), start, np.minimum(start + length, np.repeat(first[1:], counts))), begins
