@@ -7,8 +7,8 @@ documents agree in a coordinate with a probability equal to their similarity. Th
 at depends on the length of the signature, not on signature times text.
 
 Documents that agree in a whole band of coordinates share a bucket. Within a bucket every text is compared
-with one leader, never with all others. Only texts that this leaves in different components, and whose
-similarities to the leader do not rule a link out, are compared with each other. Every link is checked on
+with one leader, never with all others. Texts that this leaves in different components are only compared
+with each other if they share differences from the leader, as similar ones must. Every link is checked on
 the full shingle sets.
 """
 
@@ -114,29 +114,65 @@ def _similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(_compare, "a long, b long, similarity double")
 
 
+def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For texts compared with a leader, the shingles that only one of the two has, new ones first.
+
+    Let B and C be similar texts and C not similar to their leader. Then C shares more than about half of
+    the differences between B and the leader: more than ``enough`` of them. So at least one shared
+    difference is left when ``enough`` of B's are put aside; the others are marked as ``key``.
+    """
+    link = (1 - SIMILAR) / (1 + SIMILAR)
+    for batch in batches:
+        leader, text, near = (batch.column(i).to_numpy() for i in (0, 1, 3))
+        shingle, keys = [], []
+        for i, (x, y) in enumerate(zip(batch.column(4), batch.column(5))):
+            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            new, lost = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
+            total = len(new) + len(lost)
+            needed = total - int((total + link * (len(lost) - len(new))) / 2 - 1e-9)
+            kept = total if near[i] < SIMILAR else min(needed, total)
+            shingle.append(np.concatenate([new, lost])[:kept])
+            keys.append(np.arange(kept) < needed)
+        times = [len(x) for x in shingle]
+        columns = [np.repeat(leader, times), np.concatenate(shingle).view(np.int64), np.repeat(text, times), np.repeat(batch.column(2).to_numpy(), times), np.repeat(near, times), np.concatenate(keys)]
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["leader", "shingle", "text", "label", "near", "key"])
+
+
+def _members(texts: DataFrame) -> DataFrame:
+    """(bucket, key, leader) for buckets of several texts. The leader is the text that meets the most others
+    in its buckets: among copies with different changes, the one closest to their common source."""
+    buckets = written(texts.mapInArrow(_buckets, "bucket long, key long"), "buckets")
+    shared = buckets.groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high").select("bucket")
+    rows = written(buckets.join(shared, "bucket").distinct(), "shared-buckets")
+    met = rows.join(rows.groupBy("bucket").count(), "bucket").groupBy("key").agg(F.sum("count").alias("met"))
+    leaders = rows.join(met, "key").groupBy("bucket").agg(F.max(F.struct("met", "key"))["key"].alias("leader"))
+    return written(rows.join(leaders, "bucket"), "members")
+
+
 def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(key, label) for each text that has a near copy: ``key`` is the text's xxhash64, and texts that are
     linked directly or through others share a label."""
     texts = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
-    buckets = written(texts.mapInArrow(_buckets, "bucket long, key long"), "buckets")
-    leaders = buckets.groupBy("bucket").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader != last").drop("last")
-    members = written(buckets.join(leaders, "bucket").distinct(), "members")
-
-    wanted = members.select("key").union(members.select("leader")).distinct()
-    sets = written(texts.dropDuplicates(["key"]).join(wanted, "key", "left_semi").mapInArrow(_sets, "key long, shingles binary"), "shingles")
+    members = _members(texts)
+    sets = written(texts.dropDuplicates(["key"]).join(members.select("key").distinct(), "key", "left_semi").mapInArrow(_sets, "key long, shingles binary"), "shingles")
     scored = written(_similarity(members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), sets), "scored")
     links = scored.where(F.col("similarity") >= SIMILAR)
-
-    # What is left: texts of one bucket in different components. The distance 1 - similarity is a metric,
-    # so two texts can only be linked if their distances to the leader differ by no more than a link's.
     labels = components(links)
+
+    # What is left are texts of one bucket in different components. They can only be similar if they share
+    # differences from their leader, and if their distances to it differ by no more than a link's.
     known = members.join(scored.toDF("leader", "key", "near"), ["leader", "key"]).join(labels.withColumnRenamed("node", "key"), "key", "left")
-    known = known.select("bucket", "key", "near", F.coalesce("label", "key").alias("label"))
+    known = known.select("bucket", "leader", "key", F.coalesce("label", "key").alias("label"), "near")
     split = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
-    rest = written(known.join(split, "bucket"), "rest")
-    x, y = rest.alias("x"), rest.alias("y")
-    may_link = (F.col("x.label") < F.col("y.label")) & (F.abs(F.col("x.near") - F.col("y.near")) <= 1 - SIMILAR + 1e-9)
-    pairs = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & may_link).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    rest = known.join(split, "bucket").drop("bucket").distinct()
+    rest = rest.join(sets.toDF("leader", "of_leader"), "leader").join(sets.toDF("key", "of_key"), "key").select("leader", "key", "label", "near", "of_leader", "of_key")
+    differences = written(rest.mapInArrow(_differences, "leader long, shingle long, text long, label long, near double, key boolean"), "differences")
+    x, y = differences.where("key").alias("x"), differences.where(F.col("near") < SIMILAR).alias("y")
+    may_link = (
+        (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
+        & ((F.col("x.near") >= SIMILAR) | (F.col("x.text") < F.col("y.text"))) & (F.abs(F.col("x.near") - F.col("y.near")) <= 1 - SIMILAR + 1e-9)
+    )
+    pairs = x.join(y, may_link).select(F.col("x.text").alias("a"), F.col("y.text").alias("b")).distinct()
     more = written(_similarity(pairs, sets).where(F.col("similarity") >= SIMILAR), "more")
     return labels if more.isEmpty() else components(links.unionByName(more))
 
