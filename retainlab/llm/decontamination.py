@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retainlab.llm.text import BASE, BLOCK, mix, word_hashes
+from retainlab.llm.text import BASE, BLOCK, mix, plain, word_hashes
 
 #: The word positions that each mask looks at.
 MASKS = ((0, 5, 6, 7, 8, 9), (0, 3, 4, 7, 8, 9), (0, 1, 2, 3, 5, 9), (0, 2, 3, 5, 8, 9))
@@ -29,13 +29,11 @@ STRETCH_WORDS = 25
 SAME = 0.8
 #: Benchmark text sent to the executors at once.
 BLOCK_BYTES = 4 << 20
-PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
-LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 MATCHES = "array<struct<item:bigint,same:double,at:int>>"
 
 
 def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    return word_hashes([x.translate(LOWER, PUNCTUATION) for x in texts])
+    return word_hashes([plain(x) for x in texts])
 
 
 def _seeds(words: np.ndarray) -> Iterator[np.ndarray]:

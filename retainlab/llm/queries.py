@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import bpe, decontamination, exact_dedup, near_dedup, sharding, token_counts
+from retainlab.llm import bpe, decontamination, exact_dedup, near_dedup, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found in a document."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score for every document, learned from the labelled ones that are not held out."""
+    return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))

@@ -24,6 +24,14 @@ SPACE[list(b" \t\n\v\f\r")] = True
 #: White space behind a visible ASCII character: no word and no token reaches across.
 GAP = re.compile(rb"(?<=[!-~])[ \t\n\v\f\r]")
 
+PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+
+
+def plain(text: bytes) -> bytes:
+    """The text with ASCII letters in lower case and without ASCII punctuation."""
+    return text.translate(LOWER, PUNCTUATION)
+
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit numbers over all bits (the splitmix64 finaliser)."""
