@@ -7,20 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import bpe, decontamination, exact_dedup, near_dedup, sharding, token_counts, toxicity
+from retainlab.llm import bpe, decontamination, exact_dedup, near_dedup, passage_dedup, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _tokenizer(name: str) -> str:
+def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts_per_document(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of every document by the lower-casing word tokenizer, and which exceed 2,048."""
-    return token_counts.count_tokens(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+    return token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
 
 
 def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,7 +30,7 @@ def exact_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of every document's byte-level BPE ids and of the text that they decode to."""
-    coded = bpe.encode_and_decode(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    coded = bpe.encode_and_decode(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
@@ -55,3 +55,9 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labelled ones that are not held out."""
     return toxicity.score_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    left = passage_dedup.remove_repeats(_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
