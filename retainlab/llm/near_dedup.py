@@ -99,43 +99,32 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = []
-        for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-            both = len(np.intersect1d(x, y, assume_unique=True))
-            found.append(both / (len(x) + len(y) - both))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(found, pa.float64())], names=["a", "b", "similarity"])
-
-
-def _similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact Jaccard similarity of every pair (a, b)."""
-    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(_compare, "a long, b long, similarity double")
-
-
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For texts compared with a leader, the shingles that only one of the two has, new ones first.
+    """The similarity of b to a, and the shingles that only one of them has: first those of b.
 
     Let B and C be similar texts and C not similar to their leader. Then C shares more than about half of
-    the differences between B and the leader: more than ``enough`` of them. So at least one shared
-    difference is left when ``enough`` of B's are put aside; the others are marked as ``key``.
+    the differences between B and the leader. ``needed`` of B's differences are enough to find a shared one.
     """
     link = (1 - SIMILAR) / (1 + SIMILAR)
     for batch in batches:
-        leader, text, near = (batch.column(i).to_numpy() for i in (0, 1, 3))
-        shingle, keys = [], []
-        for i, (x, y) in enumerate(zip(batch.column(4), batch.column(5))):
+        near, differences, needed = [], [], []
+        for x, y in zip(batch.column(2), batch.column(3)):
             x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
             new, lost = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
-            total = len(new) + len(lost)
-            needed = total - int((total + link * (len(lost) - len(new))) / 2 - 1e-9)
-            kept = total if near[i] < SIMILAR else min(needed, total)
-            shingle.append(np.concatenate([new, lost])[:kept])
-            keys.append(np.arange(kept) < needed)
-        times = [len(x) for x in shingle]
-        columns = [np.repeat(leader, times), np.concatenate(shingle).view(np.int64), np.repeat(text, times), np.repeat(batch.column(2).to_numpy(), times), np.repeat(near, times), np.concatenate(keys)]
-        yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], names=["leader", "shingle", "text", "label", "near", "key"])
+            total, both = len(new) + len(lost), len(x) - len(lost)
+            near.append(both / (both + total))
+            needed.append(min(total, total - int((total + link * (len(lost) - len(new))) / 2 - 1e-9)))
+            differences.append(np.concatenate([new, lost])[: total if near[-1] < SIMILAR else needed[-1]].view(np.int64))
+        offsets = np.concatenate([[0], np.cumsum([len(x) for x in differences])]).astype(np.int32)
+        lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *differences])))
+        columns = [batch.column(0), batch.column(1), pa.array(near, pa.float64()), lists, pa.array(needed, pa.int32())]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "similarity", "differences", "needed"])
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The exact Jaccard similarity and the differences of every pair (a, b)."""
+    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(
+        _compare, "a long, b long, similarity double, differences array<long>, needed int")
 
 
 def _members(texts: DataFrame) -> DataFrame:
@@ -155,25 +144,25 @@ def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     texts = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     members = _members(texts)
     sets = written(texts.dropDuplicates(["key"]).join(members.select("key").distinct(), "key", "left_semi").mapInArrow(_sets, "key long, shingles binary"), "shingles")
-    scored = written(_similarity(members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), sets), "scored")
-    links = scored.where(F.col("similarity") >= SIMILAR)
+    scored = written(_compared(members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), sets), "scored")
+    links = scored.where(F.col("similarity") >= SIMILAR).select("a", "b")
     labels = components(links)
 
     # What is left are texts of one bucket in different components. They can only be similar if they share
     # differences from their leader, and if their distances to it differ by no more than a link's.
-    known = members.join(scored.toDF("leader", "key", "near"), ["leader", "key"]).join(labels.withColumnRenamed("node", "key"), "key", "left")
+    known = members.join(scored.select(F.col("a").alias("leader"), F.col("b").alias("key"), F.col("similarity").alias("near")), ["leader", "key"]).join(labels.withColumnRenamed("node", "key"), "key", "left")
     known = known.select("bucket", "leader", "key", F.coalesce("label", "key").alias("label"), "near")
     split = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
     rest = known.join(split, "bucket").drop("bucket").distinct()
-    rest = rest.join(sets.toDF("leader", "of_leader"), "leader").join(sets.toDF("key", "of_key"), "key").select("leader", "key", "label", "near", "of_leader", "of_key")
-    differences = written(rest.mapInArrow(_differences, "leader long, shingle long, text long, label long, near double, key boolean"), "differences")
-    x, y = differences.where("key").alias("x"), differences.where(F.col("near") < SIMILAR).alias("y")
+    rest = rest.join(scored.select(F.col("a").alias("leader"), F.col("b").alias("key"), "differences", "needed"), ["leader", "key"])
+    differences = written(rest.select("leader", F.col("key").alias("text"), "label", "near", "needed", F.posexplode("differences").alias("place", "shingle")), "differences")
+    x, y = differences.where("place < needed").alias("x"), differences.where(F.col("near") < SIMILAR).alias("y")
     may_link = (
         (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
         & ((F.col("x.near") >= SIMILAR) | (F.col("x.text") < F.col("y.text"))) & (F.abs(F.col("x.near") - F.col("y.near")) <= 1 - SIMILAR + 1e-9)
     )
     pairs = x.join(y, may_link).select(F.col("x.text").alias("a"), F.col("y.text").alias("b")).distinct()
-    more = written(_similarity(pairs, sets).where(F.col("similarity") >= SIMILAR), "more")
+    more = written(_compared(pairs, sets).where(F.col("similarity") >= SIMILAR).select("a", "b"), "more")
     return labels if more.isEmpty() else components(links.unionByName(more))
 
 

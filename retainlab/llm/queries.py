@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import bpe, decontamination, exact_dedup, near_dedup, passage_dedup, sharding, token_counts, toxicity
+from retainlab.llm import bpe, decontamination, exact_dedup, language, near_dedup, passage_dedup, sharding, token_counts, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +61,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that occur more than once."""
     left = passage_dedup.remove_repeats(_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page; likelihoods are learned from the documents' languages."""
+    return language.identify(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
