@@ -85,8 +85,9 @@ def fill_values(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:
 
 
 def impute_median(df: DataFrame, cols: Sequence[str], medians: Mapping[str, float] | None = None) -> DataFrame:
-    """Fill with exact medians (fitted on ``df`` unless given)."""
-    return fill_values(df, medians if medians is not None else exact_medians(df, cols))
+    """Fill with exact medians (fitted on ``df`` unless given); the columns become doubles, as a median may be half."""
+    medians = medians if medians is not None else exact_medians(df, cols)
+    return fill_values(df.withColumns({c: F.col(c).cast("double") for c in cols}), medians)
 
 
 def impute_mode(df: DataFrame, cols: Sequence[str], fitted: Mapping[str, object] | None = None) -> DataFrame:

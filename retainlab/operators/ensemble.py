@@ -75,7 +75,7 @@ def best_blend_weights(df: DataFrame, label: str, cols: Sequence[str], t: float
     names = [f"w_{chr(ord('a') + j)}" for j in range(len(cols))]
     structs = []
     for i, ws in enumerate(grid):
-        bal = (F.col(f"tp{i}") / F.col("__P") + F.col(f"tn{i}") / F.col("__N")) / 2
+        bal = (F.col(f"tp{i}") / F.nullif(F.col("__P"), F.lit(0)) + F.col(f"tn{i}") / F.nullif(F.col("__N"), F.lit(0))) / 2
         structs.append(F.struct(bal.alias("balanced_accuracy"), F.lit(i).alias("i"),
                                 *[F.lit(w).alias(n) for w, n in zip(ws, names)]))
     long = row.select(F.explode(F.array(*structs)).alias("c")).select("c.*")

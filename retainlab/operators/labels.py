@@ -33,7 +33,7 @@ def latest_labelled(df: DataFrame, id_col: str = "founder_id", time_col: str = "
 
 def founder_labels(df: DataFrame, id_col: str = "founder_id") -> DataFrame:
     """(founder_id, y) for every founder with a labelled row."""
-    return latest_labelled(df, id_col).select(id_col, F.col("y").cast("int").alias("y"))
+    return latest_labelled(df.select(id_col, "recorded_at", "retention_status"), id_col).select(id_col, F.col("y").cast("int").alias("y"))
 
 
 def model_votes(preds: DataFrame, model_col: str = "model", id_col: str = "founder_id",

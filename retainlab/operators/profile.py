@@ -107,11 +107,12 @@ def cramers_v(df: DataFrame, cols: Sequence[str], label: str, noise: float = 0.0
     """Bias-corrected Cramér's V per column, ranked, with a noise line."""
     chi = chi_square(df, cols, label)
     n, r, k = F.col("n").cast("double"), F.col("levels").cast("double"), F.col("classes").cast("double")
-    phi2 = F.greatest(F.lit(0.0), F.col("chi2") / n - (k - 1) * (r - 1) / (n - 1))
-    r_c = r - (r - 1) ** 2 / (n - 1)
-    k_c = k - (k - 1) ** 2 / (n - 1)
+    free = F.nullif(n - 1, F.lit(0.0))  # a single usable row shows no association
+    phi2 = F.greatest(F.lit(0.0), F.col("chi2") / n - (k - 1) * (r - 1) / free)
+    r_c = r - (r - 1) ** 2 / free
+    k_c = k - (k - 1) ** 2 / free
     denom = F.least(r_c - 1, k_c - 1)
-    v = F.when(denom <= 0, F.lit(0.0)).otherwise(F.sqrt(phi2 / denom))
+    v = F.when(denom > 0, F.sqrt(phi2 / denom)).otherwise(F.lit(0.0))
     scored = chi.select("column_name", v.alias("v"))
     w = Window.orderBy(F.col("v").desc(), F.col("column_name").asc())
     return scored.select("column_name", "v", F.row_number().over(w).cast("int").alias("rank"),

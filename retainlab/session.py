@@ -26,8 +26,8 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is made
-    under the system temporary directory and registered as the checkpoint folder.
+    When a local session names none, a fresh folder is made
+    under the system temporary directory. On a cluster the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -37,6 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     made = tempfile.mkdtemp(prefix="retainlab-")
     sc.setCheckpointDir(made)
     return sc.getCheckpointDir().rstrip("/")
