@@ -91,10 +91,23 @@ def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(bucket.reshape(-1).view(np.int64)), pa.array(np.repeat(key, BANDS))], names=["bucket", "key"])
 
 
+def _packed(elements: np.ndarray) -> bytes:
+    """The distinct elements as sorted 40-bit hashes of five bytes each. Among n shingles of one text and n
+    of another, about n * n / 10**12 different ones look equal, which does not move a similarity noticeably."""
+    return np.unique(mix(elements) >> np.uint64(24)).view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    narrow = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    wide = np.zeros((len(narrow), 8), np.uint8)
+    wide[:, :5] = narrow
+    return wide.view(np.uint64).reshape(-1)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches):
         elements, first = shingles(texts, SHINGLE_WORDS)
-        sets = [np.unique(elements[a:b]).tobytes() for a, b in zip(first, first[1:])]
+        sets = [_packed(elements[a:b]) for a, b in zip(first, first[1:])]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["key", "shingles"])
 
 
@@ -108,7 +121,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near, differences, needed = [], [], []
         for x, y in zip(batch.column(2), batch.column(3)):
-            x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
+            x, y = _unpacked(x), _unpacked(y)
             new, lost = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
             total, both = len(new) + len(lost), len(x) - len(lost)
             near.append(both / (both + total))
