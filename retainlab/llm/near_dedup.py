@@ -116,28 +116,31 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     Let B and C be similar texts and C not similar to their leader. Then C shares more than about half of
     the differences between B and the leader. ``needed`` of B's differences are enough to find a shared one.
+    ``total`` counts b's differences, and two similar texts have at most the sum of their ``spare`` unshared.
     """
     link = (1 - SIMILAR) / (1 + SIMILAR)
     for batch in batches:
-        near, differences, needed = [], [], []
+        near, differences, needed, totals, spare = [], [], [], [], []
         for x, y in zip(batch.column(2), batch.column(3)):
             x, y = _unpacked(x), _unpacked(y)
             new, lost = np.setdiff1d(y, x, assume_unique=True), np.setdiff1d(x, y, assume_unique=True)
             total, both = len(new) + len(lost), len(x) - len(lost)
             near.append(both / (both + total))
+            totals.append(total)
+            spare.append(link * len(y))
             needed.append(min(total, total - int((total + link * (len(lost) - len(new))) / 2 - 1e-9)))
             differences.append(np.concatenate([new, lost])[: total if near[-1] < SIMILAR else needed[-1]].view(np.int64))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in differences])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *differences])))
-        columns = [batch.column(0), batch.column(1), pa.array(near, pa.float64()), lists, pa.array(needed, pa.int32())]
-        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "similarity", "differences", "needed"])
+        columns = [batch.column(0), batch.column(1), pa.array(near, pa.float64()), lists, pa.array(needed, pa.int32()), pa.array(totals, pa.int32()), pa.array(spare, pa.float64())]
+        yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "similarity", "differences", "needed", "total", "spare"])
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The exact Jaccard similarity and the differences of every pair (a, b)."""
     left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(
-        _compare, "a long, b long, similarity double, differences array<long>, needed int")
+        _compare, "a long, b long, similarity double, differences array<long>, needed int, total int, spare double")
 
 
 def _members(texts: DataFrame) -> DataFrame:
@@ -163,16 +166,19 @@ def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     # What is left are texts of one bucket in different components. They can only be similar if they share
     # differences from their leader, and if their distances to it differ by no more than a link's.
+    # New shingles come before lost ones, each in order of their hashes, so all texts of a leader list their
+    # differences in one order. From the first one that two texts share, both must have enough left.
     known = members.join(scored.select(F.col("a").alias("leader"), F.col("b").alias("key"), F.col("similarity").alias("near")), ["leader", "key"]).join(labels.withColumnRenamed("node", "key"), "key", "left")
     known = known.select("bucket", "leader", "key", F.coalesce("label", "key").alias("label"), "near")
     split = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
     rest = known.join(split, "bucket").drop("bucket").distinct()
-    rest = rest.join(scored.select(F.col("a").alias("leader"), F.col("b").alias("key"), "differences", "needed"), ["leader", "key"])
-    differences = written(rest.select("leader", F.col("key").alias("text"), "label", "near", "needed", F.posexplode("differences").alias("place", "shingle")), "differences")
+    rest = rest.join(scored.select(F.col("a").alias("leader"), F.col("b").alias("key"), "differences", "needed", "total", "spare"), ["leader", "key"])
+    differences = written(rest.select("leader", F.col("key").alias("text"), "label", "near", "needed", "total", "spare", F.posexplode("differences").alias("place", "shingle")), "differences")
     x, y = differences.where("place < needed").alias("x"), differences.where(F.col("near") < SIMILAR).alias("y")
     may_link = (
         (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
         & ((F.col("x.near") >= SIMILAR) | (F.col("x.text") < F.col("y.text"))) & (F.abs(F.col("x.near") - F.col("y.near")) <= 1 - SIMILAR + 1e-9)
+        & (F.least(F.col("x.total") - F.col("x.place"), F.col("y.total") - F.col("y.place")) >= (F.col("x.total") + F.col("y.total") - F.col("x.spare") - F.col("y.spare")) / 2 - 1e-9)
     )
     pairs = x.join(y, may_link).select(F.col("x.text").alias("a"), F.col("y.text").alias("b")).distinct()
     more = written(_compared(pairs, sets).where(F.col("similarity") >= SIMILAR).select("a", "b"), "more")
