@@ -6,8 +6,7 @@ are documented substitutes that keep tree count, rate, depth, row and column
 shares where MLlib has a counterpart and raise an error for a setting it cannot
 honour (L1/L2 on leaves, leaf-wise growth beyond the depth limit).
 
-``Budget`` caps tree counts and iterations of the registered queries; the
-reference presets stay available unchanged in ``PRESETS``.
+A fit uses exactly the trees, rate, depth and iterations that its ``Spec`` names.
 """
 
 from __future__ import annotations
@@ -28,34 +27,6 @@ from pyspark.sql import functions as F
 DEPTH_CAP = 30  # MLlib's largest tree depth, standing in for "unlimited"
 
 
-@dataclass(frozen=True)
-class Budget:
-    """Caps applied when a preset is fitted; trees beyond ``max_trees`` raise the rate to keep trees x rate."""
-
-    max_trees: int | None = None
-    max_rate: float = 0.3
-    max_iter: int | None = None
-    max_forest_trees: int | None = None
-    max_forest_depth: int | None = None
-
-    def forest(self, trees: int, depth: int | None) -> tuple[int, int | None]:
-        t = trees if self.max_forest_trees is None else min(trees, self.max_forest_trees)
-        if self.max_forest_depth is None:
-            return t, depth
-        return t, self.max_forest_depth if depth is None else min(depth, self.max_forest_depth)
-
-    def trees(self, trees: int, rate: float) -> tuple[int, float]:
-        if self.max_trees is None or trees <= self.max_trees:
-            return trees, rate
-        return self.max_trees, min(self.max_rate, rate * trees / self.max_trees)
-
-    def iters(self, n: int) -> int:
-        return n if self.max_iter is None else min(n, self.max_iter)
-
-
-UNLIMITED = Budget()
-
-
 @dataclass(frozen=True)
 class Spec:
     """A classifier family and its settings; ``build`` makes the MLlib estimator."""
@@ -70,7 +41,7 @@ class Spec:
         return ", ".join(f"{k}={v}" for k, v in sorted(self.params.items()))
 
 
-# Reference presets, exactly as the modelling scripts set them.
+# Settings of each classifier, fitted as they stand.
 PRESETS = {
     "logistic": Spec("logistic", {"C": 1.0, "max_iter": 1000}),
     "random_forest": Spec("random_forest", {"trees": 200, "depth": 10, "min_leaf": 1}),
@@ -80,7 +51,7 @@ PRESETS = {
     "leafwise": Spec("leafwise", {"trees": 1000, "rate": 0.05, "leaves": 31, "min_leaf": 20, "colsample": 0.8}),
     "depthwise": Spec("depthwise", {"trees": 1000, "rate": 0.05, "depth": 7, "subsample": 0.8, "colsample": 0.8}),
     "symmetric": Spec("symmetric", {"trees": 1000, "rate": 0.05, "depth": 6}),
-    "mlp": Spec("mlp", {"hidden": (128,), "max_iter": 800}),
+    "mlp": Spec("mlp", {"hidden": (128,), "max_iter": 100}),
     "svm": Spec("svm", {"C": 1.0, "components": 300}),
     "naive_bayes": Spec("naive_bayes", {"var_smoothing": 1e-9}),
 }
@@ -104,7 +75,7 @@ def _share(x: float) -> str:
     return "all" if x >= 1.0 else str(float(x))
 
 
-def build(spec: Spec, n_rows: int, n_features: int, budget: Budget = UNLIMITED, seed: int = 42,
+def build(spec: Spec, n_rows: int, n_features: int, seed: int = 42,
           features: str = "features", label: str = "label"):
     """The MLlib estimator for ``spec`` (``n_rows`` sets the L2 weight of C-parametrised models)."""
     _check(spec)
@@ -112,28 +83,27 @@ def build(spec: Spec, n_rows: int, n_features: int, budget: Budget = UNLIMITED,
     common = {"featuresCol": features, "labelCol": label}
     if spec.family == "logistic":
         return LogisticRegression(regParam=1.0 / (p.get("C", 1.0) * max(1, n_rows)), elasticNetParam=0.0,
-                                  standardization=False, maxIter=budget.iters(p.get("max_iter", 100)), tol=1e-6,
+                                  standardization=False, maxIter=p.get("max_iter", 100), tol=1e-6,
                                   **common)
     if spec.family == "random_forest":
-        trees, depth = budget.forest(p.get("trees", 100), p.get("depth"))
-        return RandomForestClassifier(numTrees=trees, maxDepth=DEPTH_CAP if depth is None else depth,
+        depth = p.get("depth")
+        return RandomForestClassifier(numTrees=p.get("trees", 100), maxDepth=DEPTH_CAP if depth is None else depth,
                                       minInstancesPerNode=p.get("min_leaf", 1), featureSubsetStrategy="sqrt",
                                       bootstrap=True, seed=seed, **common)
     if spec.family in ("gradient_boosting", "leafwise", "depthwise", "symmetric"):
-        trees, rate = budget.trees(p.get("trees", 100), p.get("rate", 0.1))
         if spec.family == "leafwise":
             depth = p.get("depth")
             leaf_depth = _depth_for_leaves(p.get("leaves", 31))
             depth = leaf_depth if depth is None else min(depth, leaf_depth)
         else:
             depth = p.get("depth", 3)
-        return GBTClassifier(maxIter=trees, stepSize=rate, maxDepth=depth,
+        return GBTClassifier(maxIter=p.get("trees", 100), stepSize=p.get("rate", 0.1), maxDepth=depth,
                              minInstancesPerNode=p.get("min_leaf", 1), subsamplingRate=p.get("subsample", 1.0),
                              featureSubsetStrategy=_share(p.get("colsample", 1.0)), lossType="logistic",
                              maxBins=64, seed=seed, **common)
     if spec.family == "mlp":
         layers = [n_features, *p.get("hidden", (128,)), 2]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=budget.iters(p.get("max_iter", 200)),
+        return MultilayerPerceptronClassifier(layers=layers, maxIter=p.get("max_iter", 200),
                                               stepSize=p.get("rate", 0.03), solver=p.get("solver", "l-bfgs"),
                                               seed=seed, **common)
     raise ValueError(f"no MLlib estimator for family {spec.family}")

@@ -22,10 +22,10 @@ from retainlab.functions.scales import label_code
 from retainlab.operators import clean, ensemble, metrics, profile, tuning
 from retainlab.operators.encode import to_long
 from retainlab.operators.labels import latest_labelled, majority_vote
-from retainlab.operators.models import PRESETS, Budget, Spec, assemble, build, positive_probability, training_curve
+from retainlab.operators.models import PRESETS, Spec, assemble, build, positive_probability, training_curve
 from retainlab.operators.split import stratified_folds, stratified_split
 from retainlab.plans import recipes
-from retainlab.plans.modeling import QUERY_BUDGET, SEARCH_BUDGET, Matrix, cache_matrix, latest_test_rows, \
+from retainlab.plans.modeling import Matrix, cache_matrix, latest_test_rows, \
     standard_matrix
 from retainlab.session import work_path
 from retainlab.sources.founders import ID, LABEL, LABELS_FILE_SCHEMA, read_founders, table_path, write_labels
@@ -46,6 +46,14 @@ BOOSTING_SPACE = {"trees": [100, 200, 300], "rate": [0.01, 0.05, 0.1], "depth":
 SVM_SPACE = {"C": [0.1, 1.0, 10.0], "components": [200, 300]}
 LOGISTIC_SPACE = {"C": [10 ** (-3 + 6 * i / 19) for i in range(20)]}
 NB_SPACE = {"var_smoothing": [10 ** (-9 + 8 * i / 9) for i in range(10)]}
+# Size of the boosters and networks that a search compares, and of the winner that is fitted afterwards.
+SEARCH_TREES, SEARCH_ITERATIONS = 4, 30
+FINAL = {"trees": 40, "max_iter": 100}
+# The boosters of the whole jobs: the presets' shape with fewer trees, each with a larger step.
+JOB_BOOSTERS = {"leafwise": PRESETS["leafwise"].with_params(trees=40, rate=0.3),
+                "symmetric": PRESETS["symmetric"].with_params(trees=40, rate=0.3)}
+# Forests that the cleaning job compares.
+SMALL_FOREST_GRID = {"trees": [10, 20], "depth": [5, 10], "min_leaf": [1, 4]}
 DEPTHWISE_SPACE = {"depth": [3, 5, 7], "rate": [0.01, 0.05, 0.1], "subsample": [0.7, 0.8, 1.0]}
 SYMMETRIC_SPACE = {"depth": [4, 6, 8], "rate": [0.01, 0.05, 0.1]}
 
@@ -74,9 +82,9 @@ def _labels(scores: DataFrame, t: float) -> DataFrame:
     return scores.select(ID, metrics.apply_threshold("score", t).alias(LABEL))
 
 
-def _fit_score(spec: Spec, fit: DataFrame, score: DataFrame, cols: Sequence[str], budget: Budget,
+def _fit_score(spec: Spec, fit: DataFrame, score: DataFrame, cols: Sequence[str],
                keep=(ID,)) -> DataFrame:
-    return tuning.fit_and_score(spec, fit, score, cols, budget, keep=list(keep))
+    return tuning.fit_and_score(spec, fit, score, cols, keep=list(keep))
 
 
 def _threshold_report(oof: DataFrame) -> dict:
@@ -89,13 +97,13 @@ def _threshold_report(oof: DataFrame) -> dict:
 # ---------------------------------------------------------------- single-booster jobs
 
 def booster_job(spark: SparkSession, folder: str, spec: Spec, job: str, k: int = 5, seed: int = 42,
-                out: str | None = None, budget: Budget = QUERY_BUDGET, report: dict | None = None) -> DataFrame:
+                out: str | None = None, report: dict | None = None) -> DataFrame:
     """Out-of-fold scores, the F1-best threshold, a refit on all founders and labels for the test founders."""
     m = standard_matrix(spark, folder)
     folded = stratified_folds(m.df, "y", ID, k, seed).cache()
-    oof = tuning.oof_scores(spec, folded, m.feature_cols, budget, k, seed)
+    oof = tuning.oof_scores(spec, folded, m.feature_cols, k, seed)
     rep = {**(report or {}), **_threshold_report(oof), "settings": spec.describe()}
-    test_scores = _fit_score(spec, m.df, test_matrix(spark, folder, m), m.feature_cols, budget)
+    test_scores = _fit_score(spec, m.df, test_matrix(spark, folder, m), m.feature_cols)
     path = _out(spark, job, out, "labels")
     write_labels(_labels(test_scores, rep["threshold"]), path)
     _write_report(spark, _out(spark, job, out, "report"), rep)
@@ -104,14 +112,14 @@ def booster_job(spark: SparkSession, folder: str, spec: Spec, job: str, k: int =
 
 def leafwise_booster_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Leaf-wise booster preset: 5-fold OOF scores, F1 threshold, refit, test labels."""
-    return booster_job(spark, folder, PRESETS["leafwise"], "leafwise_booster_job", out=out)
+    return booster_job(spark, folder, JOB_BOOSTERS["leafwise"], "leafwise_booster_job", out=out)
 
 
 def symmetric_booster_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Symmetric booster preset as the leaf-wise job; the refit's training loss per iteration is recorded."""
-    result = booster_job(spark, folder, PRESETS["symmetric"], "symmetric_booster_job", out=out)
+    result = booster_job(spark, folder, JOB_BOOSTERS["symmetric"], "symmetric_booster_job", out=out)
     m = standard_matrix(spark, folder)
-    model = tuning.fit_model(PRESETS["symmetric"], m.df, len(m.feature_cols), QUERY_BUDGET)
+    model = tuning.fit_model(JOB_BOOSTERS["symmetric"], m.df, len(m.feature_cols))
     curve = training_curve(model, m.df)
     spark.createDataFrame([(i, float(v)) for i, v in enumerate(curve)], "iter int, logloss double") \
         .coalesce(1).write.mode("overwrite").option("header", True).csv(
@@ -130,13 +138,12 @@ def _leafwise_effective(s: dict) -> dict:
     return e
 
 
-def leafwise_search(m: Matrix, n_iter: int = 50, k: int = 5, seed: int = 42, metric: str = "auc",
-                    budget: Budget = SEARCH_BUDGET) -> list[tuple[dict, float]]:
+def leafwise_search(m: Matrix, n_iter: int = 50, k: int = 5, seed: int = 42, metric: str = "auc") -> list[tuple[dict, float]]:
     """Seeded random search of the leaf-wise space by mean k-fold score."""
     folded = stratified_folds(m.df, "y", ID, k, seed).cache()
     settings = tuning.sample_settings(LEAFWISE_SPACE, n_iter, seed)
-    return tuning.search("gradient_boosting", settings, folded, m.feature_cols, budget, k, metric,
-                         base={"trees": 1000}, seed=seed, effective=_leafwise_effective)
+    return tuning.search("gradient_boosting", settings, folded, m.feature_cols, k, metric,
+                         base={"trees": SEARCH_TREES}, seed=seed, effective=_leafwise_effective)
 
 
 def random_search_boosting(spark: SparkSession, folder: str, n_iter: int = 50, seed: int = 42) -> DataFrame:
@@ -144,7 +151,7 @@ def random_search_boosting(spark: SparkSession, folder: str, n_iter: int = 50, s
     m = standard_matrix(spark, folder)
     results = leafwise_search(m, n_iter, 5, seed)
     best, _ = tuning.best_of(results)
-    rows = [(_setting_text(s), float(v), s is best) for s, v in results]
+    rows = [(_setting_text({"trees": SEARCH_TREES, **s}), float(v), s is best) for s, v in results]
     return spark.createDataFrame(rows, "setting string, mean_auc double, best boolean")
 
 
@@ -153,7 +160,7 @@ def tuned_leafwise_booster_job(spark: SparkSession, folder: str, out: str | None
     """Random search of the leaf-wise space by 5-fold AUC, then the booster job with the winner."""
     m = standard_matrix(spark, folder)
     best, score = tuning.best_of(leafwise_search(m, n_iter, 5, seed))
-    spec = Spec("gradient_boosting", {"trees": 1000, **_leafwise_effective(best)})
+    spec = Spec("gradient_boosting", {**_leafwise_effective(best), "trees": FINAL["trees"]})
     return booster_job(spark, folder, spec, "tuned_leafwise_booster_job", out=out,
                        report={"best_setting": _setting_text(best), "mean_fold_auc": score,
                                "ignored_settings": LEAFWISE_IGNORED})
@@ -165,10 +172,10 @@ def mlp_search_job(spark: SparkSession, folder: str, out: str | None = None, n_i
     m = standard_matrix(spark, folder)
     folded = stratified_folds(m.df, "y", ID, 5, seed).cache()
     settings = tuning.sample_settings(MLP_SPACE, n_iter, seed)
-    results = tuning.search("mlp", settings, folded, m.feature_cols, SEARCH_BUDGET, 5, "auc",
-                            base={"max_iter": 800}, seed=seed)
+    results = tuning.search("mlp", settings, folded, m.feature_cols, 5, "auc",
+                            base={"max_iter": SEARCH_ITERATIONS}, seed=seed)
     best, score = tuning.best_of(results)
-    spec = Spec("mlp", {"max_iter": 800, **best})
+    spec = Spec("mlp", {**best, "max_iter": FINAL["max_iter"]})
     return booster_job(spark, folder, spec, "mlp_search_job", out=out,
                        report={"best_setting": _setting_text(best), "mean_fold_auc": score,
                                "ignored_settings": MLP_IGNORED})
@@ -184,10 +191,10 @@ def three_booster_mean_job(spark: SparkSession, folder: str, out: str | None = N
     names = ["leafwise", "depthwise", "symmetric"]
     oofs, tests, report = [], [], {}
     for name in names:
-        oof = tuning.oof_scores(PRESETS[name], folded, m.feature_cols, QUERY_BUDGET, 5, seed)
+        oof = tuning.oof_scores(PRESETS[name], folded, m.feature_cols, 5, seed)
         oofs.append(oof.select(ID, "y", F.col("score").alias(name)))
         report[name] = _threshold_report(oof)
-        ts = _fit_score(PRESETS[name], m.df, test, m.feature_cols, QUERY_BUDGET).select(ID, F.col("score").alias(name))
+        ts = _fit_score(PRESETS[name], m.df, test, m.feature_cols).select(ID, F.col("score").alias(name))
         tests.append(ts.cache())
         write_labels(_labels(ts.withColumnRenamed(name, "score"), report[name]["threshold"]),
                      _out(spark, "three_booster_mean_job", out, f"labels_{name}"))
@@ -225,7 +232,7 @@ def interaction_matrices(spark: SparkSession, folder: str) -> tuple[Matrix, Data
 
 
 STACK_BASES = {"gradient_boosting": PRESETS["gradient_boosting_stack"], "random_forest": PRESETS["random_forest_stack"],
-               "neural_network": Spec("mlp", {"hidden": (128,), "max_iter": 800})}
+               "neural_network": PRESETS["mlp"]}
 
 
 def stack_fit_predict(fit: DataFrame, score: DataFrame, cols: Sequence[str], seed: int = 42,
@@ -237,15 +244,15 @@ def stack_fit_predict(fit: DataFrame, score: DataFrame, cols: Sequence[str], see
     folded = stratified_folds(fit, "y", ID, k, seed).cache()
     oofs, scored = [], []
     for name, spec in STACK_BASES.items():
-        o = tuning.oof_scores(spec, folded, cols, QUERY_BUDGET, k, seed).select(ID, "y", F.col("score").alias(name))
+        o = tuning.oof_scores(spec, folded, cols, k, seed).select(ID, "y", F.col("score").alias(name))
         oofs.append(o)
         keep = [c for c in (ID, "y") if c in score.columns]
-        s = tuning.fit_and_score(spec, fit, score, cols, QUERY_BUDGET, seed, keep=keep)
+        s = tuning.fit_and_score(spec, fit, score, cols, seed, keep=keep)
         scored.append(s.select(*keep, F.col("score").alias(name)).cache())
     names = list(STACK_BASES)
     base_oof = oofs[0].join(oofs[1].drop("y"), ID).join(oofs[2].drop("y"), ID).cache()
     meta_train = assemble(base_oof, names, "meta").withColumn("label", F.col("y").cast("double"))
-    meta = build(PRESETS["logistic"], base_oof.count(), len(names), QUERY_BUDGET, seed,
+    meta = build(PRESETS["logistic"], base_oof.count(), len(names), seed,
                  features="meta").fit(meta_train)
     keep = [c for c in (ID, "y") if c in score.columns]
     base_scores = scored[0].join(scored[1].drop("y") if "y" in scored[1].columns else scored[1], ID) \
@@ -279,11 +286,16 @@ def _family_search(family: str, space: dict, m_df: DataFrame, cols, n_iter: int,
                    seed: int, base: dict | None = None, effective=None):
     folded = stratified_folds(m_df, "y", ID, k, seed).cache()
     settings = tuning.sample_settings(space, n_iter, seed)
-    results = tuning.search(family, settings, folded, cols, SEARCH_BUDGET, k, metric, base=base, seed=seed,
+    results = tuning.search(family, settings, folded, cols, k, metric, base=base, seed=seed,
                             effective=effective)
     return tuning.best_of(results)
 
 
+def _final(base: dict, best: dict) -> dict:
+    """The winner's settings; where the search used short fits (``base``), with the final number of trees or iterations."""
+    return {**base, **best, **{k: v for k, v in FINAL.items() if k in base}}
+
+
 def _forest_effective(s: dict) -> dict:
     return {k: v for k, v in s.items() if k != "min_split"}
 
@@ -294,7 +306,7 @@ def grid_search_forest(spark: SparkSession, folder: str, seed: int = 42) -> Data
     m = standard_matrix(spark, folder)
     folded = stratified_folds(m.df, "y", ID, 3, seed).cache()
     settings = tuning.grid(FOREST_GRID)
-    results = tuning.search("random_forest", settings, folded, m.feature_cols, SEARCH_BUDGET, 3, "accuracy",
+    results = tuning.search("random_forest", settings, folded, m.feature_cols, 3, "accuracy",
                             seed=seed, effective=_forest_effective)
     best, _ = tuning.best_of(results)
     rows = [(s["trees"], s["depth"], s["min_split"], s["min_leaf"], float(v), s is best) for s, v in results]
@@ -306,10 +318,10 @@ LEADERBOARD = {
     "logistic": ("logistic", LOGISTIC_SPACE, None, {}),
     "naive_bayes": ("naive_bayes", NB_SPACE, None, {}),
     "leafwise": ("gradient_boosting", {k: LEAFWISE_SPACE[k] for k in ("rate", "leaves", "min_leaf")},
-                 _leafwise_effective, {"trees": 1000}),
-    "depthwise": ("depthwise", DEPTHWISE_SPACE, None, {"trees": 1000, "colsample": 0.8}),
-    "symmetric": ("symmetric", SYMMETRIC_SPACE, None, {"trees": 1000}),
-    "neural_network": ("mlp", MLP_SPACE, None, {"max_iter": 800}),
+                 _leafwise_effective, {"trees": SEARCH_TREES}),
+    "depthwise": ("depthwise", DEPTHWISE_SPACE, None, {"trees": SEARCH_TREES, "colsample": 0.8}),
+    "symmetric": ("symmetric", SYMMETRIC_SPACE, None, {"trees": SEARCH_TREES}),
+    "neural_network": ("mlp", MLP_SPACE, None, {"max_iter": SEARCH_ITERATIONS}),
 }
 
 
@@ -318,7 +330,7 @@ def tune_families(m: Matrix, fit: DataFrame, families: dict, n_iter: int = 15, s
     out = {}
     for name, (family, space, eff, base) in families.items():
         best, score = _family_search(family, space, fit, m.feature_cols, n_iter, 3, "auc", seed, base, eff)
-        params = {**base, **(eff(best) if eff else best)}
+        params = _final(base, eff(best) if eff else best)
         out[name] = (Spec(family, params), score, best)
     return out
 
@@ -330,7 +342,7 @@ def model_leaderboard(spark: SparkSession, folder: str, seed: int = 42) -> DataF
     tuned = tune_families(m, fit, LEADERBOARD, 15, seed)
     rows = []
     for name, (spec, _, best) in tuned.items():
-        s = tuning.fit_and_score(spec, fit, hold, m.feature_cols, QUERY_BUDGET, seed)
+        s = tuning.fit_and_score(spec, fit, hold, m.feature_cols, seed)
         rows.append((name, _setting_text(best), metrics.roc_auc(s, "y", ["score"]).collect()[0]["auc"]))
     board = spark.createDataFrame(rows, "family string, params string, holdout_auc double")
     w = Window.orderBy(F.col("holdout_auc").desc(), F.col("family"))
@@ -345,10 +357,10 @@ def six_model_blend_job(spark: SparkSession, folder: str, out: str | None = None
     test = test_matrix(spark, folder, m)
     hold_scores, test_scores, aucs = {}, {}, []
     for name, (spec, _, _) in tuned.items():
-        hs = tuning.fit_and_score(spec, fit, hold, m.feature_cols, QUERY_BUDGET, seed).cache()
+        hs = tuning.fit_and_score(spec, fit, hold, m.feature_cols, seed).cache()
         aucs.append((name, metrics.roc_auc(hs, "y", ["score"]).collect()[0]["auc"]))
         hold_scores[name] = hs.select(ID, "y", F.col("score").alias(name))
-        ts = tuning.fit_and_score(spec, m.df, test, m.feature_cols, QUERY_BUDGET, seed, keep=[ID]).cache()
+        ts = tuning.fit_and_score(spec, m.df, test, m.feature_cols, seed, keep=[ID]).cache()
         test_scores[name] = ts.select(ID, F.col("score").alias(name))
         write_labels(_labels(ts, 0.5), _out(spark, "six_model_blend_job", out, f"labels_{name}"))
     top = [n for n, _ in sorted(aucs, key=lambda t: (-(t[1] or 0), t[0]))[:3]]
@@ -398,7 +410,7 @@ VOTE_FAMILIES = {
     "gradient_boosting": ("gradient_boosting", BOOSTING_SPACE, None, {}),
     "random_forest": ("random_forest", FOREST_GRID, _forest_effective, {}),
     "svm": ("svm", SVM_SPACE, None, {}),
-    "neural_network": ("mlp", MLP_SPACE, None, {"max_iter": 800}),
+    "neural_network": ("mlp", MLP_SPACE, None, {"max_iter": SEARCH_ITERATIONS}),
 }
 
 
@@ -406,8 +418,8 @@ def _search_refit_label(spark, m: Matrix, test: DataFrame, families: dict, n_ite
     labels, report = {}, {}
     for name, (family, space, eff, base) in families.items():
         best, score = _family_search(family, space, m.df, m.feature_cols, n_iter, 3, "accuracy", seed, base, eff)
-        spec = Spec(family, {**base, **(eff(best) if eff else best)})
-        ts = tuning.fit_and_score(spec, m.df, test, m.feature_cols, QUERY_BUDGET, seed, keep=[ID])
+        spec = Spec(family, _final(base, eff(best) if eff else best))
+        ts = tuning.fit_and_score(spec, m.df, test, m.feature_cols, seed, keep=[ID])
         path = _out(spark, job, out, f"labels_{name}")
         write_labels(_labels(ts, 0.5), path)
         labels[name] = _read_labels(spark, path)
@@ -437,9 +449,9 @@ def four_model_vote_job(spark: SparkSession, folder: str, out: str | None = None
 def mlp_and_booster_search_job(spark: SparkSession, folder: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Log-revenue recipe; network and booster searches by 3-fold accuracy; labels per model."""
     m, test = _recipe_matrices(spark, folder, recipes.log_features)
-    families = {"neural_network": ("mlp", MLP_SPACE, None, {"max_iter": 800}),
+    families = {"neural_network": ("mlp", MLP_SPACE, None, {"max_iter": SEARCH_ITERATIONS}),
                 "booster": ("gradient_boosting", {k: LEAFWISE_SPACE[k] for k in LEAFWISE_SPACE},
-                            _leafwise_effective, {"trees": 1000})}
+                            _leafwise_effective, {"trees": SEARCH_TREES})}
     labels, report = _search_refit_label(spark, m, test, families, 40, "mlp_and_booster_search_job", out, seed)
     _write_report(spark, _out(spark, "mlp_and_booster_search_job", out, "report"), report)
     result = None
@@ -476,14 +488,14 @@ def clean_and_forest_job(spark: SparkSession, folder: str, out: str | None = Non
     fit, hold = m.split(seed)
     board = []
     for name in ["logistic", "random_forest", "gradient_boosting", "svm", "mlp"]:
-        s = tuning.fit_and_score(PRESETS[name], fit, hold, m.feature_cols, QUERY_BUDGET, seed)
+        s = tuning.fit_and_score(PRESETS[name], fit, hold, m.feature_cols, seed)
         board.append((name, metrics.accuracy(s, "y", ["score"]).collect()[0]["accuracy"]))
     folded = stratified_folds(fit, "y", ID, 3, seed).cache()
-    results = tuning.search("random_forest", tuning.grid(FOREST_GRID), folded, m.feature_cols, SEARCH_BUDGET, 3,
+    results = tuning.search("random_forest", tuning.grid(SMALL_FOREST_GRID), folded, m.feature_cols, 3,
                             "accuracy", seed=seed, effective=_forest_effective)
     best, score = tuning.best_of(results)
     spec = Spec("random_forest", _forest_effective(best))
-    ts = tuning.fit_and_score(spec, m.df, test_matrix(spark, folder, m), m.feature_cols, QUERY_BUDGET, seed,
+    ts = tuning.fit_and_score(spec, m.df, test_matrix(spark, folder, m), m.feature_cols, seed,
                               keep=[ID])
     path = _out(spark, "clean_and_forest_job", out, "labels")
     write_labels(_labels(ts, 0.5), path)
@@ -493,11 +505,11 @@ def clean_and_forest_job(spark: SparkSession, folder: str, out: str | None = Non
 
 
 def score_test_founders(spark: SparkSession, folder: str, out: str | None = None, t: float = 0.5) -> DataFrame:
-    """Fit the shared recipe and the leaf-wise booster on all training founders, save both, load them
+    """Fit the shared recipe and gradient-boosted trees on all training founders, save both, load them
     and score the latest row of every test founder; scores and labels are written, replacing a rerun."""
     from retainlab.streaming.jobs import fit_scoring_state, score_rows
     from pyspark.ml.classification import GBTClassificationModel
-    base = _out(spark, "score_test_founders", out, "fitted")
+    base = _out(spark, "score_test_founders", out, "fitted", uuid.uuid4().hex)
     state_path, model_path = fit_scoring_state(spark, folder, base)
     state = recipes.StandardState.load(spark, state_path)
     model = GBTClassificationModel.load(model_path)

@@ -3,10 +3,6 @@
 The unit is a founder: its latest labelled row, with the label 1 for 'Left'.
 Features are the shared recipe, fitted on every training row. The feature
 matrix is cached once per query; each fit is a distributed MLlib job.
-
-Registered queries fit under ``QUERY_BUDGET`` (and searches under
-``SEARCH_BUDGET``): a booster preset with more trees than the cap is fitted
-with the cap and a proportionally larger learning rate (at most 0.3).
 """
 
 from __future__ import annotations
@@ -19,17 +15,17 @@ from pyspark.sql import functions as F
 
 from retainlab.operators import metrics, tuning
 from retainlab.operators.labels import latest_labelled
-from retainlab.operators.models import PRESETS, Budget, GaussianNB, Spec, assemble, feature_importances, \
+from retainlab.operators.models import PRESETS, GaussianNB, Spec, assemble, feature_importances, \
     training_curve
 from retainlab.operators.split import stratified_folds, stratified_split
 from retainlab.plans import recipes
 from retainlab.functions.scales import label_code
 from retainlab.sources.founders import ID, LABEL, TIME, read_founders, table_path
 
-QUERY_BUDGET = Budget(max_trees=40, max_iter=100, max_forest_trees=100, max_forest_depth=12)
-SEARCH_BUDGET = Budget(max_trees=4, max_iter=30, max_forest_trees=10, max_forest_depth=10)
-# Rows per partition of a cached feature matrix; small matrices become one task per job.
-MATRIX_PARTITION_ROWS = 200_000
+# Rows per task of a cached feature matrix: a tree level over fewer rows costs less than starting its task.
+MATRIX_PARTITION_ROWS = 30_000
+# A forest grows all its trees at once, so its tasks are worth starting for fewer rows while cores are idle.
+FOREST_PARTITION_ROWS = 3_000
 
 
 @dataclass
@@ -46,42 +42,47 @@ class Matrix:
         return s.where(~F.col("holdout")).drop("holdout"), s.where(F.col("holdout")).drop("holdout")
 
 
-def cache_matrix(df: DataFrame) -> DataFrame:
-    """Cache a feature matrix with partitions sized by its row count (about 200k rows each)."""
+def cache_matrix(df: DataFrame, forest: bool = False) -> DataFrame:
+    """Cache a feature matrix in partitions of about ``MATRIX_PARTITION_ROWS`` rows, in the order of founder ids:
+    row and column draws follow the order of rows, so equal input gives equal models."""
     n = df.count()
-    out = df.repartition(max(1, math.ceil(n / MATRIX_PARTITION_ROWS))).cache()
+    tasks = max(1, math.ceil(n / MATRIX_PARTITION_ROWS))
+    if forest:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = max(tasks, min(cores, math.ceil(n / FOREST_PARTITION_ROWS)))
+    out = df.repartition(tasks, ID).sortWithinPartitions(ID).cache()
     out.count()
     return out
 
 
-def _finish(wide: DataFrame, cols, names, state=None) -> Matrix:
+def _finish(wide: DataFrame, cols, names, state=None, forest: bool = False) -> Matrix:
     df = assemble(wide, cols).withColumn("label", F.col("y").cast("double")).withColumn("y", F.col("y").cast("int"))
-    return Matrix(cache_matrix(df), list(cols), list(names), state)
+    return Matrix(cache_matrix(df, forest), list(cols), list(names), state)
 
 
-def standard_matrix(spark: SparkSession, folder: str) -> Matrix:
+def standard_matrix(spark: SparkSession, folder: str, forest: bool = False) -> Matrix:
     """Latest labelled row per founder encoded with the shared recipe fitted on all training rows."""
     train = read_founders(spark, table_path(folder, "founder_train"))
     state = recipes.fit_standard(train)
     wide, feats = recipes.apply_standard(state, latest_labelled(train))
-    return _finish(wide, feats.columns, feats.names, state)
+    return _finish(wide, feats.columns, feats.names, state, forest)
 
 
-def holdout_scores(spec: Spec, m: Matrix, budget: Budget = QUERY_BUDGET, seed: int = 42) -> DataFrame:
+def holdout_scores(spec: Spec, m: Matrix, seed: int = 42) -> DataFrame:
     """Fit on the 80% part of the stratified split and score the 20% holdout: (founder_id, y, score)."""
     fit, hold = m.split(seed)
-    return tuning.fit_and_score(spec, fit, hold, m.feature_cols, budget, seed)
+    return tuning.fit_and_score(spec, fit, hold, m.feature_cols, seed)
 
 
 def logistic_model(spark: SparkSession, folder: str) -> DataFrame:
     """L2 logistic regression (C = 1) fitted on all founders; each founder's fitted probability."""
     m = standard_matrix(spark, folder)
-    return tuning.fit_and_score(PRESETS["logistic"], m.df, m.df, m.feature_cols, QUERY_BUDGET)
+    return tuning.fit_and_score(PRESETS["logistic"], m.df, m.df, m.feature_cols)
 
 
 def random_forest_model(spark: SparkSession, folder: str) -> DataFrame:
     """Random forest (square-root feature share, bootstrap rows) scored on the holdout."""
-    return holdout_scores(PRESETS["random_forest"], standard_matrix(spark, folder))
+    return holdout_scores(PRESETS["random_forest"], standard_matrix(spark, folder, forest=True))
 
 
 def gradient_boosting_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,22 +132,22 @@ def oof_scores(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) ->
     """Out-of-fold logistic probabilities: each founder scored by the model that did not see its fold."""
     m = standard_matrix(spark, folder)
     folded = stratified_folds(m.df, "y", ID, k, seed).cache()
-    s = tuning.oof_scores(PRESETS["logistic"], folded, m.feature_cols, QUERY_BUDGET, k, seed)
+    s = tuning.oof_scores(PRESETS["logistic"], folded, m.feature_cols, k, seed)
     return s.select(ID, "y", F.col("fold").cast("int"), "score")
 
 
 def boosting_training_curve(spark: SparkSession, folder: str) -> DataFrame:
     """Training log loss after each iteration of the symmetric booster fitted on all founders."""
     m = standard_matrix(spark, folder)
-    model = tuning.fit_model(PRESETS["symmetric"], m.df, len(m.feature_cols), QUERY_BUDGET)
+    model = tuning.fit_model(PRESETS["symmetric"], m.df, len(m.feature_cols))
     curve = training_curve(model, m.df)
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(curve)], "iter int, logloss double")
 
 
 def top_features(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten features with the highest impurity importance in the forest fitted on all founders."""
-    m = standard_matrix(spark, folder)
-    model = tuning.fit_model(PRESETS["random_forest"], m.df, len(m.feature_cols), QUERY_BUDGET)
+    m = standard_matrix(spark, folder, forest=True)
+    model = tuning.fit_model(PRESETS["random_forest"], m.df, len(m.feature_cols))
     ranked = feature_importances(model, m.feature_names)[:k]
     return spark.createDataFrame([(i + 1, n, v) for i, (n, v) in enumerate(ranked)],
                                  "rank int, feature string, importance double")

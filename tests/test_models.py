@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retainlab.operators import metrics, tuning
-from retainlab.operators.models import PRESETS, Spec, build
+from retainlab.operators.models import PRESETS, Spec, build, training_curve
 from retainlab.plans import modeling
 
 
@@ -38,15 +38,25 @@ def test_shuffled_labels_give_chance_auc(spark, small):
         .withColumn("label", F.col("y").cast("double"))
     from retainlab.operators.split import stratified_folds
     folded = stratified_folds(shuffled, k=5, seed=3).cache()
-    s = tuning.oof_scores(PRESETS["logistic"], folded, m.feature_cols, modeling.QUERY_BUDGET, 5)
+    s = tuning.oof_scores(PRESETS["logistic"], folded, m.feature_cols, 5)
     assert abs(_auc(s) - 0.5) < 0.08
 
 
-def test_booster_holdout_and_training_curve(spark, small):
-    s = modeling.leafwise_boosting_model(spark, small)
+def test_booster_scores_and_falling_training_loss(spark, small):
+    m = modeling.standard_matrix(spark, small)
+    spec = PRESETS["symmetric"].with_params(trees=8)
+    s = modeling.holdout_scores(spec, m)
     assert s.where((F.col("score") < 0) | (F.col("score") > 1)).count() == 0
-    curve = modeling.boosting_training_curve(spark, small).orderBy("iter").collect()
-    assert curve[0]["logloss"] < 0.6931 and curve[-1]["logloss"] < curve[0]["logloss"]
+    curve = training_curve(tuning.fit_model(spec, m.df, len(m.feature_cols)), m.df)
+    assert len(curve) == 8 and curve[0] < 0.6931 and curve[-1] < curve[0]
+
+
+def test_estimators_take_every_setting_as_it_stands():
+    for name in ("gradient_boosting", "depthwise", "symmetric"):
+        p, e = PRESETS[name].params, build(PRESETS[name], 10, 3)
+        assert (e.getMaxIter(), e.getStepSize(), e.getMaxDepth()) == (p["trees"], p["rate"], p["depth"])
+    forests = [build(Spec("random_forest", s), 10, 3) for s in tuning.grid({"trees": [100, 200], "depth": [10, 20, None], "min_leaf": [1, 2, 4]})]
+    assert len({(e.getNumTrees(), e.getMaxDepth(), e.getMinInstancesPerNode()) for e in forests}) == 18
 
 
 def test_unsupported_settings_raise():
