@@ -51,7 +51,7 @@ def test_booster_scores_and_falling_training_loss(spark, small):
     assert len(curve) == 8 and curve[0] < 0.6931 and curve[-1] < curve[0]
 
 
-def test_estimators_take_every_setting_as_it_stands():
+def test_estimators_take_every_setting_as_it_stands(spark):
     for name in ("gradient_boosting", "depthwise", "symmetric"):
         p, e = PRESETS[name].params, build(PRESETS[name], 10, 3)
         assert (e.getMaxIter(), e.getStepSize(), e.getMaxDepth()) == (p["trees"], p["rate"], p["depth"])
