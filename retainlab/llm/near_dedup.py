@@ -112,10 +112,10 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The similarity of b to a, and the shingles that only one of them has: first those of b.
+    """The similarity of b to a, and the shingles that only one of them has.
 
     Let B and C be similar texts and C not similar to their leader. Then C shares more than about half of
-    the differences between B and the leader. ``needed`` of B's differences are enough to find a shared one.
+    the differences between B and the leader. Any ``needed`` of B's differences are enough to find a shared one.
     ``total`` counts b's differences, and two similar texts have at most the sum of their ``spare`` unshared.
     """
     link = (1 - SIMILAR) / (1 + SIMILAR)
@@ -129,7 +129,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             totals.append(total)
             spare.append(link * len(y))
             needed.append(min(total, total - int((total + link * (len(lost) - len(new))) / 2 - 1e-9)))
-            differences.append(np.concatenate([new, lost])[: total if near[-1] < SIMILAR else needed[-1]].view(np.int64))
+            differences.append(np.concatenate([new, lost]).view(np.int64))
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in differences])]).astype(np.int32)
         lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int64), *differences])))
         columns = [batch.column(0), batch.column(1), pa.array(near, pa.float64()), lists, pa.array(needed, pa.int32()), pa.array(totals, pa.int32()), pa.array(spare, pa.float64())]
@@ -154,6 +154,15 @@ def _members(texts: DataFrame) -> DataFrame:
     return written(rows.join(leaders, "bucket"), "members")
 
 
+def _rarest_first(texts: DataFrame) -> DataFrame:
+    """A row for each difference that several texts of a leader have, with its place among all differences of its text."""
+    each = written(texts.withColumn("shingle", F.explode("differences")).drop("differences"), "differences")
+    common = written(each.groupBy("leader", "shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "common-differences")
+    order = Window.partitionBy("leader", "text").orderBy(F.col("texts").asc_nulls_first(), "shingle")
+    placed = each.join(common, ["leader", "shingle"], "left").withColumn("place", F.row_number().over(order) - 1)
+    return written(placed.where("texts is not null").drop("texts"), "placed-differences")
+
+
 def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """(key, label) for each text that has a near copy: ``key`` is the text's xxhash64, and texts that are
     linked directly or through others share a label."""
@@ -166,14 +175,15 @@ def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     # What is left are texts of one bucket in different components. They can only be similar if they share
     # differences from their leader, and if their distances to it differ by no more than a link's.
-    # New shingles come before lost ones, each in order of their hashes, so all texts of a leader list their
-    # differences in one order. From the first one that two texts share, both must have enough left.
+    # All texts of a leader list their differences in one order, the rarest first: what most texts lack or have
+    # in place of the leader's own changes says little. From the first one that two texts share, both must have
+    # enough left, so the common ones at the end find few pairs that are not similar.
     known = members.join(scored.select(F.col("a").alias("leader"), F.col("b").alias("key"), F.col("similarity").alias("near")), ["leader", "key"]).join(labels.withColumnRenamed("node", "key"), "key", "left")
     known = known.select("bucket", "leader", "key", F.coalesce("label", "key").alias("label"), "near")
     split = known.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("bucket")
     rest = known.join(split, "bucket").drop("bucket").distinct()
     rest = rest.join(scored.select(F.col("a").alias("leader"), F.col("b").alias("key"), "differences", "needed", "total", "spare"), ["leader", "key"])
-    differences = written(rest.select("leader", F.col("key").alias("text"), "label", "near", "needed", "total", "spare", F.posexplode("differences").alias("place", "shingle")), "differences")
+    differences = _rarest_first(rest.withColumnRenamed("key", "text"))
     x, y = differences.where("place < needed").alias("x"), differences.where(F.col("near") < SIMILAR).alias("y")
     may_link = (
         (F.col("x.leader") == F.col("y.leader")) & (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label"))
