@@ -108,7 +108,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, texts in text_blocks(batches):
         elements, first = shingles(texts, SHINGLE_WORDS)
         sets = [_packed(elements[a:b]) for a, b in zip(first, first[1:])]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["key", "shingles"])
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("leaders"), pa.array(sets, pa.binary())], names=["key", "leaders", "shingles"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,10 +136,9 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(columns, names=["a", "b", "similarity", "differences", "needed", "total", "spare"])
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The exact Jaccard similarity and the differences of every pair (a, b)."""
-    left, right = sets.toDF("a", "of_a"), sets.toDF("b", "of_b")
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(
+def _compared(pairs: DataFrame) -> DataFrame:
+    """The exact Jaccard similarity and the differences of every pair (a, b) with its sets of shingles."""
+    return pairs.select("a", "b", "of_a", "of_b").mapInArrow(
         _compare, "a long, b long, similarity double, differences array<long>, needed int, total int, spare double")
 
 
@@ -168,8 +167,12 @@ def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
     linked directly or through others share a label."""
     texts = docs.select(F.xxhash64(text_col).alias("key"), F.col(text_col).alias("text"))
     members = _members(texts)
-    sets = written(texts.dropDuplicates(["key"]).join(members.select("key").distinct(), "key", "left_semi").mapInArrow(_sets, "key long, shingles binary"), "shingles")
-    scored = written(_compared(members.where("key != leader").select(F.col("leader").alias("a"), F.col("key").alias("b")).distinct(), sets), "scored")
+    # Each text has at most one leader for each band, so its set travels with them and only leaders' sets are looked up.
+    leaders = members.groupBy("key").agg(F.collect_set("leader").alias("leaders"))
+    sets = written(texts.dropDuplicates(["key"]).join(leaders, "key").mapInArrow(_sets, "key long, leaders array<long>, shingles binary"), "shingles")
+    led = sets.select(F.explode("leaders").alias("a"), F.col("key").alias("b"), F.col("shingles").alias("of_b")).where("a != b")
+    leading = sets.where(F.array_contains("leaders", F.col("key"))).select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
+    scored = written(_compared(led.join(leading, "a")), "scored")
     links = scored.where(F.col("similarity") >= SIMILAR).select("a", "b")
     labels = components(links)
 
@@ -191,7 +194,8 @@ def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
         & (F.least(F.col("x.total") - F.col("x.place"), F.col("y.total") - F.col("y.place")) >= (F.col("x.total") + F.col("y.total") - F.col("x.spare") - F.col("y.spare")) / 2 - 1e-9)
     )
     pairs = x.join(y, may_link).select(F.col("x.text").alias("a"), F.col("y.text").alias("b")).distinct()
-    more = written(_compared(pairs, sets).where(F.col("similarity") >= SIMILAR).select("a", "b"), "more")
+    left, right = sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
+    more = written(_compared(pairs.join(left, "a").join(right, "b")).where(F.col("similarity") >= SIMILAR).select("a", "b"), "more")
     return labels if more.isEmpty() else components(links.unionByName(more))
 
 
