@@ -157,9 +157,10 @@ def _rarest_first(texts: DataFrame) -> DataFrame:
     """A row for each difference that several texts of a leader have, with its place among all differences of its text."""
     each = written(texts.withColumn("shingle", F.explode("differences")).drop("differences"), "differences")
     common = written(each.groupBy("leader", "shingle").agg(F.count("*").alias("texts")).where("texts > 1"), "common-differences")
-    order = Window.partitionBy("leader", "text").orderBy(F.col("texts").asc_nulls_first(), "shingle")
-    placed = each.join(common, ["leader", "shingle"], "left").withColumn("place", F.row_number().over(order) - 1)
-    return written(placed.where("texts is not null").drop("texts"), "placed-differences")
+    # A text's other differences are its rarest: they come first, and only their number matters.
+    text = Window.partitionBy("leader", "text")
+    place = F.col("total") - F.count("*").over(text) + F.row_number().over(text.orderBy("texts", "shingle")) - 1
+    return written(each.join(common, ["leader", "shingle"]).withColumn("place", place).drop("texts"), "placed-differences")
 
 
 def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -194,6 +195,9 @@ def near_classes(docs: DataFrame, text_col: str = "text") -> DataFrame:
         & (F.least(F.col("x.total") - F.col("x.place"), F.col("y.total") - F.col("y.place")) >= (F.col("x.total") + F.col("y.total") - F.col("x.spare") - F.col("y.spare")) / 2 - 1e-9)
     )
     pairs = x.join(y, may_link).select(F.col("x.text").alias("a"), F.col("y.text").alias("b")).distinct()
+    pairs = written(pairs, "pairs")
+    ends = pairs.select(F.col("a").alias("key")).union(pairs.select("b"))
+    sets = written(sets.join(ends, "key", "left_semi").select("key", "shingles"), "shingles-of-pairs")
     left, right = sets.select(F.col("key").alias("a"), F.col("shingles").alias("of_a")), sets.select(F.col("key").alias("b"), F.col("shingles").alias("of_b"))
     more = written(_compared(pairs.join(left, "a").join(right, "b")).where(F.col("similarity") >= SIMILAR).select("a", "b"), "more")
     return labels if more.isEmpty() else components(links.unionByName(more))
