@@ -26,6 +26,8 @@ from retainlab.llm.text import BLOCK, Memo, Words, pieces, plain, text_blocks
 
 #: Labelled texts that a model is fitted on, drawn by a hash of their ids.
 MOST_LABELLED = 12_000
+#: Of these, the rows that a rarer class has at least, if there are so many.
+LEAST_OF_CLASS = 1000
 #: Words in each dictionary.
 MOST_ENTRIES = 1500
 #: Compressed lengths in bytes that are told apart; shorter and longer ones count as the ends.
@@ -113,34 +115,47 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), *(pa.array([counts[k][e] for e in entries], pa.int64()) for k in (1, 0))], names=["entry", "toxic", "ordinary"])
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve through (x, y), slightly held back so that it stays finite."""
+def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of a logistic curve through weighted (x, y), slightly held back so that it stays finite."""
     a = np.stack([x, np.ones(len(x))], 1)
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(a @ w, -30, 30)))
-        w += np.linalg.solve((a * (p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2), a.T @ (y - p) - 1e-3 * w)
+        w += np.linalg.solve((a * (weight * p * (1 - p))[:, None]).T @ a + 1e-3 * np.eye(2), a.T @ (weight * (y - p)) - 1e-3 * w)
     return float(w[0]), float(w[1])
 
 
+def _up_to(limits: dict[int, int]) -> Column:
+    """Whether a row's draw is at most the limit of its class."""
+    return F.col("draw") <= F.when(F.col("toxic") == 1, F.lit(limits[1])).otherwise(F.lit(limits[0]))
+
+
 def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
     """A model from texts labelled 0 or 1; rows without a label are not used.
 
-    It is fitted on at most MOST_LABELLED rows, a quarter of which only serve to calibrate. If a class is
-    missing among them, every text gets the same score.
+    It is fitted on about MOST_LABELLED rows at most. They are drawn for each class, and a quarter of each
+    class only serves to calibrate. If no row of a class is labelled, nothing tells texts apart: every text
+    gets the same score, which is below 0.5.
     """
     rows = labelled.where(F.col(label_col).isin(0, 1)).select(
         F.xxhash64(id_col).alias("draw"), F.col(label_col).cast("int").alias("toxic"), F.col(text_col).alias("text"))
-    total = rows.agg(F.count("*").alias("n")).first()["n"]
-    share = int(min(1.0, MOST_LABELLED / max(total, 1)) * 10_000)
-    rows = rows.where(F.pmod("draw", F.lit(10_000)) < share)
-    calibrating = F.pmod(F.shiftright("draw", 20), F.lit(4)) == 0
+    sizes = {0: 0, 1: 0} | {x["toxic"]: x["count"] for x in rows.groupBy("toxic").count().collect()}
+    total = sum(sizes.values())
+    if not all(sizes.values()):
+        return Model(uuid4().hex, b"", b"", np.zeros(SIDE * SIDE), offset=-float(np.log(sizes[0] + 2)))
+    if total > MOST_LABELLED:
+        wanted = {k: min(max(MOST_LABELLED * n / total, LEAST_OF_CLASS), MOST_LABELLED - LEAST_OF_CLASS) for k, n in sizes.items()}
+        rows = rows.where(_up_to({k: int(min(1.0, wanted[k] / n) * 2**64) - 2**63 - 1 for k, n in sizes.items()}))
+    drawn = rows.groupBy("toxic", "draw").count().orderBy("draw").collect()
+    draws = {k: [x["draw"] for x in drawn if x["toxic"] == k] for k in (0, 1)}
+    quarter = {k: x[max(len(x) // 4, 1) - 1] for k, x in draws.items()}
+    calibrating = _up_to(quarter)
 
     seen = rows.where(~calibrating)
-    texts = {x["toxic"]: x["count"] for x in seen.groupBy("toxic").count().collect()}
+    texts = {k: sum(x["count"] for x in drawn if x["toxic"] == k and x["draw"] > quarter[k]) for k in (0, 1)}
     entries = seen.select("text", "toxic").mapInArrow(_entries, "entry string, toxic long, ordinary long").groupBy("entry").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
     # Evidence, in nats, that an entry is no more frequent in toxic texts by chance alone.
-    expected = (F.col("toxic") + F.col("ordinary")) * (texts.get(1, 0) / max(sum(texts.values()), 1))
+    expected = (F.col("toxic") + F.col("ordinary")) * (texts[1] / max(sum(texts.values()), 1))
     surprise = F.col("toxic") * F.log(F.col("toxic") / expected) - F.col("toxic") + expected
     telling = entries.where((F.col("toxic") > 2 * expected) & (surprise > 12)).orderBy(surprise.desc(), "entry").limit(MOST_ENTRIES).collect()
     usual = entries.where("entry like '% '").orderBy(F.desc("ordinary"), "entry").limit(MOST_ENTRIES).collect()
@@ -155,14 +170,13 @@ def fit(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lab
     checked = rows.where(calibrating).select("text", "toxic").mapInArrow(counted, "toxic int, counts array<long>").collect()
     label = np.array([x["toxic"] for x in checked], float)
     counts = np.array([x["counts"] for x in checked], float).reshape(len(checked), SIDE * SIDE)
-    if len(set(label)) < 2:
-        model.evidence = np.zeros(SIDE * SIDE)
-        return model
     usual_share = (counts.sum(axis=0) + 0.01) / (counts.sum() + 1)
     often = [counts[label == k].sum(axis=0) + 5 * usual_share for k in (0, 1)]
     evidence = np.log(often[1] / often[1].sum()) - np.log(often[0] / often[0].sum())
     model.evidence = np.where(np.abs(evidence) >= LEAST_EVIDENCE, evidence, 0)
-    model.slope, model.offset = _logistic(counts @ model.evidence, label)
+    # Each class weighs as much as it does among all labelled rows.
+    weight = np.where(label == 1, sizes[1] / label.sum(), sizes[0] / (1 - label).sum()) * len(label) / total
+    model.slope, model.offset = _logistic(counts @ model.evidence, label, weight)
     return model
 
 

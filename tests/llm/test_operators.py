@@ -133,6 +133,27 @@ def test_toxic_words_are_learned_from_labels(spark):
     assert sum(a == b for a, b in held) >= 0.95 * len(held)
 
 
+def test_clean_documents_stay_when_toxic_labels_are_few_or_absent(spark):
+    # A made-up insult stands for toxic text.
+    source = random.Random(5)
+    rows = [(i, prose(60, source) + (" grumblewort" * 5 if i % 40 == 0 else "")) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").cache()
+    few = spark.createDataFrame([(i, int(i % 40 == 0)) for i, _ in rows], "doc_id long, toxic int")
+    for labels in (few, few.where("toxic = 0"), few.where("toxic = 1"), few.limit(0)):
+        assert toxicity.drop_toxic(docs, labels).where("doc_id % 40 != 0").count() >= 185
+
+
+def test_a_rare_class_is_drawn_whole_from_many_labels(spark, monkeypatch):
+    # A made-up insult stands for toxic text.
+    monkeypatch.setattr(toxicity, "MOST_LABELLED", 400)
+    monkeypatch.setattr(toxicity, "LEAST_OF_CLASS", 100)
+    source = random.Random(6)
+    rows = [(i, prose(30, source) + (" grumblewort" * 3 if i % 50 == 0 else ""), int(i % 50 == 0)) for i in range(4000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = labelled.select("toxic", toxicity.score(labelled.text, toxicity.fit(labelled)).alias("score")).collect()
+    assert sum((r.score >= 0.5) == r.toxic for r in found) >= 0.99 * len(found)
+
+
 def test_shards_are_even_and_rebalancing_moves_little(docs, spark):
     many = spark.createDataFrame([(i, prose(20)) for i in range(3000)], "doc_id long, text string")
     found = sharding.shard_by_bytes(many).collect()
