@@ -23,6 +23,8 @@ from retainlab.llm.url_filter import host
 #: Cells that trigrams are hashed to, and labelled texts that the likelihoods are fitted on.
 CELLS = 1 << 14
 MOST_LABELLED = 5000
+#: Labelled texts that a rarer language has at least, if there are so many.
+LEAST_OF_LANGUAGE = 200
 #: Trigrams of one text overlap and repeat: a long text counts as this many independent ones.
 MOST_EVIDENCE = 40
 #: How often a declared language is right.
@@ -42,12 +44,17 @@ def _cells(text: bytes) -> np.ndarray:
 def fit(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
     """The languages found in ``labelled``, and the log-likelihood of each trigram cell in each of them.
 
-    At most about MOST_LABELLED rows are used, drawn by a hash of their text; rows without a language are
-    not.
+    About MOST_LABELLED rows are used, and more only where a language would have fewer than
+    LEAST_OF_LANGUAGE. They are drawn by a hash of their text, and the text with the lowest hash of each
+    language is always among them. Rows without a language are not used.
     """
     rows = labelled.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
-    share = int(min(1.0, MOST_LABELLED / max(rows.count(), 1)) * 10_000)
-    rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(10_000)) < share)
+    draw = F.xxhash64("text")
+    sizes = rows.groupBy("lang").agg(F.count("*").alias("n"), F.min(draw).alias("lowest")).collect()
+    share = MOST_LABELLED / max(sum(x["n"] for x in sizes), 1)
+    limits = {x["lang"]: max(x["lowest"], int(min(1.0, max(share, LEAST_OF_LANGUAGE / x["n"])) * 2**64) - 2**63 - 1) for x in sizes}
+    if limits:
+        rows = rows.where(draw <= F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])[F.col("lang")])
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_blocks(batches):

@@ -185,6 +185,13 @@ def test_language_follows_text_markup_and_host(spark):
     assert (found[1], found[2], found[3], len(found)) == ("de", "de", "en", 4)
 
 
+def test_every_language_is_learned_from_however_many_labels(spark, monkeypatch):
+    monkeypatch.setattr(language, "MOST_LABELLED", 0.01)
+    monkeypatch.setattr(language, "LEAST_OF_LANGUAGE", 0.01)
+    labelled = spark.createDataFrame([("de" if i % 500 == 0 else "en", f"text number {i}") for i in range(2000)], "lang string, text string")
+    assert language.fit(labelled)[0] == ["de", "en"]
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, folder = docs.limit(0), os.environ["TOKENIZER_DIR"]
     labels = spark.createDataFrame([], "doc_id long, toxic int")
