@@ -107,7 +107,7 @@ def identify(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url
                 own.append(int(total.argmax()) if len(cells) else -1)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.float64())), pa.array(own, pa.int32())], names=["id", "host", "declared", "likelihood", "own"])
 
-    declared = F.lower(F.regexp_extract(F.substring(html_col, 1, 4096), r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    declared = F.lower(F.regexp_extract(html_col, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     id_type = pages.schema[id_col].dataType.simpleString()
     rows = written(
         pages.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"), F.nullif(declared, F.lit("")).alias("declared"), F.col(html_col).alias("text"))

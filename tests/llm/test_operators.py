@@ -185,6 +185,12 @@ def test_language_follows_text_markup_and_host(spark):
     assert (found[1], found[2], found[3], len(found)) == ("de", "de", "en", 4)
 
 
+def test_a_language_declared_behind_a_long_comment_counts(spark):
+    labelled = spark.createDataFrame([("en", "the house and the garden"), ("de", "das haus und der garten")], "lang string, text string")
+    pages = spark.createDataFrame([(1, None, f"<!--{'x' * 9000}--><html lang='de'><p></p>")], "page_id long, url string, html string")
+    assert [(r.declared, r.lang) for r in language.identify(pages, labelled).collect()] == [("de", "de")]
+
+
 def test_every_language_is_learned_from_however_many_labels(spark, monkeypatch):
     monkeypatch.setattr(language, "MOST_LABELLED", 0.01)
     monkeypatch.setattr(language, "LEAST_OF_LANGUAGE", 0.01)
