@@ -3,7 +3,8 @@
 Both sides are hashed through spaced seeds: fixed masks that look at 6 of 10 consecutive words and ignore
 the others. Equal hashes give a hit, and around each hit the two texts are laid side by side and compared
 word for word. The four masks together hit every passage of 13 or 20 words in which a fifth of the words
-at most was replaced. Words are compared in lower case and without ASCII punctuation.
+at most was replaced. Items of fewer than 10 words have masks of their own, which look at all their words or
+leave out one. Words are compared in lower case and without ASCII punctuation.
 
 The benchmark is a set of queries put to all documents. It is sent to the executors in blocks of bounded
 size, so it may grow without limit.
@@ -36,12 +37,16 @@ def _words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes([plain(x) for x in texts])
 
 
-def _seeds(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each mask, the hash of the words it looks at from every position on."""
-    count = max(0, len(words) - SPAN + 1)
-    weighed = [words[j : j + count] * np.uint64(pow(BASE, j + 1, 1 << 64)) for j in range(SPAN)]
-    for number, mask in enumerate(MASKS):
-        yield mix(sum((weighed[j] for j in mask[1:]), weighed[mask[0]] + np.uint64(number)))
+def _short_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks that hit a whole item of ``length`` words: one for all words, and one without each word that may differ."""
+    every = tuple(range(length))
+    return [every, *(every[:j] + every[j + 1 :] for j in every if (length - 1) / length >= SAME)]
+
+
+def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+    """The hash of the words that a mask looks at, with its first one at every position."""
+    count = max(0, len(words) - (mask[-1] - mask[0]))
+    return mix(sum((words[j - mask[0] :][:count] * np.uint64(pow(BASE, j + 1, 1 << 64)) for j in mask), np.zeros(count, np.uint64)))
 
 
 class Passages:
@@ -50,39 +55,56 @@ class Passages:
     def __init__(self, items: list[tuple[int, bytes]]):
         self.ids = [i for i, _ in items]
         self.words, self.first = _words([x for _, x in items])
-        owner = np.repeat(np.arange(len(items)), np.diff(self.first))
+        length = np.diff(self.first)
+        owner = np.repeat(np.arange(len(items)), length)
+        inner = np.arange(len(owner)) - self.first[owner]
         self.index = []
-        for seeds in _seeds(self.words):
-            at = np.flatnonzero(owner[: len(seeds)] == owner[SPAN - 1 :][: len(seeds)])
-            order = at[np.argsort(seeds[at], kind="stable")]
-            seen = np.zeros(1 << 20, bool)
-            seen[seeds[at] >> np.uint64(44)] = True
-            self.index.append((seeds[order], order, owner[order], seen))
+        for mask in MASKS:
+            self._add(mask, np.flatnonzero(inner + SPAN <= length[owner]), owner)
+        for short in np.unique(length[(length > 0) & (length < SPAN)]).tolist():
+            for mask in _short_masks(short):
+                self._add(mask, self.first[:-1][length == short], owner)
+
+    def _add(self, mask: tuple[int, ...], at: np.ndarray, owner: np.ndarray) -> None:
+        """Index what a mask sees when it is laid on the benchmark's words at the places ``at``."""
+        seeds = _seeds(self.words, mask)[at + mask[0]]
+        order = np.argsort(seeds, kind="stable")
+        seen = np.zeros(1 << 20, bool)
+        seen[seeds >> np.uint64(44)] = True
+        self.index.append((mask, seeds[order], at[order] + mask[0], owner[at[order]], seen))
 
     def find(self, texts: list[bytes]) -> list[list[tuple[int, float, int]]]:
         """For each text the items found in it: id, share of identical words, and first word."""
         words, first = _words(texts)
         hits = [np.zeros((0, 3), np.int64)]
-        for seeds, (keys, places, owners, seen) in zip(_seeds(words), self.index):
+        for mask, keys, places, owners, seen in self.index:
+            seeds = _seeds(words, mask)
             at = np.flatnonzero(seen[seeds >> np.uint64(44)])
             low, high = np.searchsorted(keys, seeds[at], "left"), np.searchsorted(keys, seeds[at], "right")
             count = high - low
             entry = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(int(count.sum()))
             at = np.repeat(at, count)
             text = np.searchsorted(first, at, "right") - 1
-            inside = at + SPAN <= first[text + 1]
-            hits.append(np.stack([text, owners[entry], at - places[entry]], 1)[inside])
+            inside = at + mask[-1] - mask[0] < first[text + 1]
+            found = np.stack([text, owners[entry], at - places[entry]], 1)[inside]
+            if mask not in MASKS:
+                # All places where a short item's mask fits are equally good: the last one stands for them.
+                found = found[len(found) - 1 - np.unique(found[::-1, :2], axis=0, return_index=True)[1]]
+            hits.append(found)
         best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
         for text, item, shift in np.unique(np.concatenate(hits), axis=0).tolist():
-            low, high = max(self.first[item], first[text] - shift), min(self.first[item + 1], first[text + 1] - shift)
-            stretch = min(STRETCH_WORDS, self.first[item + 1] - self.first[item])
-            if high - low < stretch:
-                continue
-            same = np.concatenate([[0], np.cumsum(self.words[low:high] == words[low + shift : high + shift])])
+            begin, end = self.first[item], self.first[item + 1]
+            low, high = max(begin, first[text] - shift), min(end, first[text + 1] - shift)
+            stretch = min(STRETCH_WORDS, end - begin)
+            # Words of the item before the text begins or after it ends count as different.
+            begin, end = max(begin, low - stretch), min(end, high + stretch)
+            equal = np.zeros(end - begin + 1, np.int64)
+            equal[low - begin + 1 : high - begin + 1] = self.words[low:high] == words[low + shift : high + shift]
+            same = np.cumsum(equal)
             shares = (same[stretch:] - same[:-stretch]) / stretch
             top = int(shares.argmax())
             if shares[top] >= SAME:
-                found = (float(shares[top]), int(low + shift + top - first[text]))
+                found = (float(shares[top]), max(0, int(begin + shift + top - first[text])))
                 best[text][item] = max(best[text].get(item, found), found)
         return [[(self.ids[item], *found) for item, found in sorted(x.items())] for x in best]
 
@@ -91,7 +113,7 @@ def leaks(text: Column, benchmark: DataFrame, id_col: str = "item_id", text_col:
     """An array of the benchmark items found in ``text``: item, share of identical words, and the number
     of the first word. It is empty for a null text.
 
-    Null items and items of fewer than 10 words are never found. Of repeated items each is reported.
+    Null items and items without words are never found. Of repeated items each is reported.
     """
     items = benchmark.where(F.col(text_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

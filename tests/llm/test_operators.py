@@ -115,6 +115,18 @@ def test_leaks_are_found_with_a_fifth_of_the_words_replaced(spark):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_at_the_edges_of_a_text_and_for_short_items(spark):
+    long, short = prose(60).split(), "seven quite rare words stand right here".split()
+    rows = [
+        (1, " ".join(long[30:50]) + " " + prose(40)), (2, prose(40) + " " + " ".join(long[10:30])), (3, " ".join(long[20:40])), (4, " ".join(long[30:48]) + " " + prose(40)),
+        (5, f"{prose(9)} {' '.join(short)} {prose(9)}"), (6, f"{prose(9)} {' '.join(short[:3])} other {' '.join(short[4:])}"), (7, " ".join(short[1:])), (8, " ".join(short[:5])), (9, f"{prose(5)} Tiny, item"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short)), (3, "tiny item"), (4, "?!")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (round(r.same, 2), r.first_word) for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert found == {(1, 1): (0.8, 0), (2, 1): (0.8, 35), (3, 1): (0.8, 0), (5, 2): (1.0, 9), (6, 2): (0.86, 9), (7, 2): (0.86, 0), (9, 3): (1.0, 5)}
+
+
 def test_toxic_words_are_learned_from_labels(spark):
     # Made-up insults stand for toxic text.
     source = random.Random(3)
