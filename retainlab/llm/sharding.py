@@ -2,8 +2,9 @@
 
 A record's slot is a hash of its text, so equal texts share a slot, and slots never change. The map from
 slots to shards is small, versioned and the only thing that is edited when shards are added or have grown
-apart: a slot stays where it is as long as its shard has room. A slot that is larger than a whole shard
-(one text may hold a third of the corpus) has several homes, and its records are dealt out among them.
+apart: a slot stays where it is as long as its shard has room. A text whose copies are larger than a whole
+shard (one text may hold a third of the corpus) gets a slot of its own, with a negative number. Only such a
+slot has several homes, and its records are dealt out among them.
 """
 
 from __future__ import annotations
@@ -23,17 +24,31 @@ def slot_sizes(records: DataFrame) -> DataFrame:
     return records.groupBy("slot").agg(F.sum("size").alias("bytes"))
 
 
+def with_own_slots(records: DataFrame, shards: int) -> DataFrame:
+    """The records, with a slot of its own for each text that holds more bytes than a shard's fair share.
+
+    There are fewer such texts, and fewer slots that can hold one, than shards.
+    """
+    fair = (records.agg(F.sum("size")).first()[0] or 0) / shards
+    large = [x["slot"] for x in slot_sizes(records).where(F.col("bytes") > fair).collect()]
+    if not large:
+        return records
+    texts = records.where(F.col("slot").isin(large)).groupBy("own_slot").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair)
+    own = [x["own_slot"] for x in texts.collect()]
+    return records.withColumn("slot", F.when(F.col("own_slot").isin(own), F.col("own_slot")).otherwise(F.col("slot"))) if own else records
+
+
 def edit_map(sizes: DataFrame, shards: int, previous: DataFrame | None = None, slack: float = 0.01) -> DataFrame:
     """The map (slot, part, shard, bytes) that gives each shard nearly the same number of bytes.
 
     Slots are placed from the largest to the smallest. A slot keeps the shard that ``previous`` gives it
     while that shard holds at most ``1 + slack`` times its fair share; otherwise it goes to the shard with
-    the fewest bytes. A slot of more than a fair share is split into equal parts.
+    the fewest bytes. A single text's own slot of more than a fair share is split into equal parts.
     """
     fair = sizes.agg(F.greatest(F.sum("bytes") / shards, F.lit(1.0)).alias("fair"))
     parts = (
         sizes.crossJoin(F.broadcast(fair))
-        .withColumn("parts", F.when(F.col("bytes") > F.col("fair"), F.ceil(4 * F.col("bytes") / F.col("fair"))).otherwise(1).cast("int"))
+        .withColumn("parts", F.when((F.col("slot") < 0) & (F.col("bytes") > F.col("fair")), F.ceil(4 * F.col("bytes") / F.col("fair"))).otherwise(1).cast("int"))
         .select("slot", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), (F.col("bytes") / F.col("parts")).cast("long").alias("bytes"), "fair")
     )
     if previous is None:
@@ -62,11 +77,13 @@ def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", slots: int = SLOTS) -> DataFrame:
-    """Id, size (UTF-8 bytes plus 1), CRC-32 and slot of every row, written once. A null text is empty."""
+    """Id, size (UTF-8 bytes plus 1), CRC-32 and slot of every row, and the slot that its text would have to
+    itself, written once. A null text is empty."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     return written(docs.select(
         F.col(id_col).alias("id"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.pmod(F.xxhash64(text), F.lit(slots)).cast("long").alias("slot"), F.pmod(F.monotonically_increasing_id(), F.lit(CELLS)).cast("int").alias("cell"),
+        F.pmod(F.xxhash64(text), F.lit(slots)).cast("long").alias("slot"),
+        (-1 - F.xxhash64(text).bitwiseAND(F.lit(2**63 - 1))).alias("own_slot"), F.pmod(F.monotonically_increasing_id(), F.lit(CELLS)).cast("int").alias("cell"),
     ), "records")
 
 
@@ -92,7 +109,7 @@ def shard_by_bytes(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", te
     decide.
     """
     spark = docs.sparkSession
-    records = measure(docs, id_col, text_col, slots)
+    records = with_own_slots(measure(docs, id_col, text_col, slots), shards)
     folder = new_folder(spark, "slot-map")
     save_map(edit_map(slot_sizes(records), shards), folder, 1)
     return place(records, load_map(spark, folder, 1)).select(

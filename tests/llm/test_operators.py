@@ -182,6 +182,19 @@ def test_shards_are_even_and_rebalancing_moves_little(docs, spark):
     assert 0 < moved < 0.15 * old.count()
 
 
+def test_only_a_text_larger_than_a_shard_is_split(spark):
+    small = [prose(12) for _ in range(200)]
+    rows = [*(x for x in small for _ in range(5)), *[prose(12)] * 1500]
+    found = sharding.shard_by_bytes(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string"), shards=4, slots=16).collect()
+    shards, size = defaultdict(set), Counter()
+    for r in found:
+        shards[rows[r.doc_id]].add(r.shard)
+        size[r.shard] += r.size
+    assert len(found) == len(rows) and len(shards[rows[-1]]) > 1
+    assert all(len(shards[x]) == 1 for x in small)
+    assert max(size.values()) < 1.3 * min(size.values())
+
+
 def test_entries_only_count_while_they_are_active(spark):
     day = lambda n: dt.datetime(2025, 1, n)
     changes = spark.createDataFrame([("bad.example", "spam", day(5), True), ("bad.example", "spam", day(9), False), ("bad.example", "spam", day(9), True), (None, "spam", day(1), True)], "domain string, category string, at timestamp, listed boolean")
