@@ -46,14 +46,11 @@ BOOSTING_SPACE = {"trees": [100, 200, 300], "rate": [0.01, 0.05, 0.1], "depth":
 SVM_SPACE = {"C": [0.1, 1.0, 10.0], "components": [200, 300]}
 LOGISTIC_SPACE = {"C": [10 ** (-3 + 6 * i / 19) for i in range(20)]}
 NB_SPACE = {"var_smoothing": [10 ** (-9 + 8 * i / 9) for i in range(10)]}
-# Size of the boosters and networks that a search compares, and of the winner that is fitted afterwards.
-SEARCH_TREES, SEARCH_ITERATIONS = 4, 30
-FINAL = {"trees": 40, "max_iter": 100}
-# The boosters of the whole jobs: the presets' shape with fewer trees, each with a larger step.
-JOB_BOOSTERS = {"leafwise": PRESETS["leafwise"].with_params(trees=40, rate=0.3),
-                "symmetric": PRESETS["symmetric"].with_params(trees=40, rate=0.3)}
-# Forests that the cleaning job compares.
-SMALL_FOREST_GRID = {"trees": [10, 20], "depth": [5, 10], "min_leaf": [1, 4]}
+# Trees and iterations of the presets: searches compare boosters and networks of the size that is fitted afterwards.
+BOOSTER_SIZE = {"trees": PRESETS["leafwise"].params["trees"]}
+NETWORK_SIZE = {"max_iter": PRESETS["mlp"].params["max_iter"]}
+# Trees of the boosters that random_search_boosting reports on.
+SEARCH_TREES = 4
 DEPTHWISE_SPACE = {"depth": [3, 5, 7], "rate": [0.01, 0.05, 0.1], "subsample": [0.7, 0.8, 1.0]}
 SYMMETRIC_SPACE = {"depth": [4, 6, 8], "rate": [0.01, 0.05, 0.1]}
 
@@ -112,14 +109,14 @@ def booster_job(spark: SparkSession, folder: str, spec: Spec, job: str, k: int =
 
 def leafwise_booster_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Leaf-wise booster preset: 5-fold OOF scores, F1 threshold, refit, test labels."""
-    return booster_job(spark, folder, JOB_BOOSTERS["leafwise"], "leafwise_booster_job", out=out)
+    return booster_job(spark, folder, PRESETS["leafwise"], "leafwise_booster_job", out=out)
 
 
 def symmetric_booster_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Symmetric booster preset as the leaf-wise job; the refit's training loss per iteration is recorded."""
-    result = booster_job(spark, folder, JOB_BOOSTERS["symmetric"], "symmetric_booster_job", out=out)
+    result = booster_job(spark, folder, PRESETS["symmetric"], "symmetric_booster_job", out=out)
     m = standard_matrix(spark, folder)
-    model = tuning.fit_model(JOB_BOOSTERS["symmetric"], m.df, len(m.feature_cols))
+    model = tuning.fit_model(PRESETS["symmetric"], m.df, len(m.feature_cols))
     curve = training_curve(model, m.df)
     spark.createDataFrame([(i, float(v)) for i, v in enumerate(curve)], "iter int, logloss double") \
         .coalesce(1).write.mode("overwrite").option("header", True).csv(
@@ -138,18 +135,19 @@ def _leafwise_effective(s: dict) -> dict:
     return e
 
 
-def leafwise_search(m: Matrix, n_iter: int = 50, k: int = 5, seed: int = 42, metric: str = "auc") -> list[tuple[dict, float]]:
-    """Seeded random search of the leaf-wise space by mean k-fold score."""
+def leafwise_search(m: Matrix, n_iter: int = 50, k: int = 5, seed: int = 42, metric: str = "auc",
+                    trees: int = BOOSTER_SIZE["trees"]) -> list[tuple[dict, float]]:
+    """Seeded random search of the leaf-wise space by mean k-fold score of boosters of ``trees`` trees."""
     folded = stratified_folds(m.df, "y", ID, k, seed).cache()
     settings = tuning.sample_settings(LEAFWISE_SPACE, n_iter, seed)
     return tuning.search("gradient_boosting", settings, folded, m.feature_cols, k, metric,
-                         base={"trees": SEARCH_TREES}, seed=seed, effective=_leafwise_effective)
+                         base={"trees": trees}, seed=seed, effective=_leafwise_effective)
 
 
 def random_search_boosting(spark: SparkSession, folder: str, n_iter: int = 50, seed: int = 42) -> DataFrame:
     """Each tried leaf-wise booster setting with its mean 5-fold ROC AUC; the winner flagged."""
     m = standard_matrix(spark, folder)
-    results = leafwise_search(m, n_iter, 5, seed)
+    results = leafwise_search(m, n_iter, 5, seed, trees=SEARCH_TREES)
     best, _ = tuning.best_of(results)
     rows = [(_setting_text({"trees": SEARCH_TREES, **s}), float(v), s is best) for s, v in results]
     return spark.createDataFrame(rows, "setting string, mean_auc double, best boolean")
@@ -160,7 +158,7 @@ def tuned_leafwise_booster_job(spark: SparkSession, folder: str, out: str | None
     """Random search of the leaf-wise space by 5-fold AUC, then the booster job with the winner."""
     m = standard_matrix(spark, folder)
     best, score = tuning.best_of(leafwise_search(m, n_iter, 5, seed))
-    spec = Spec("gradient_boosting", {**_leafwise_effective(best), "trees": FINAL["trees"]})
+    spec = Spec("gradient_boosting", {**BOOSTER_SIZE, **_leafwise_effective(best)})
     return booster_job(spark, folder, spec, "tuned_leafwise_booster_job", out=out,
                        report={"best_setting": _setting_text(best), "mean_fold_auc": score,
                                "ignored_settings": LEAFWISE_IGNORED})
@@ -173,9 +171,9 @@ def mlp_search_job(spark: SparkSession, folder: str, out: str | None = None, n_i
     folded = stratified_folds(m.df, "y", ID, 5, seed).cache()
     settings = tuning.sample_settings(MLP_SPACE, n_iter, seed)
     results = tuning.search("mlp", settings, folded, m.feature_cols, 5, "auc",
-                            base={"max_iter": SEARCH_ITERATIONS}, seed=seed)
+                            base=NETWORK_SIZE, seed=seed)
     best, score = tuning.best_of(results)
-    spec = Spec("mlp", {**best, "max_iter": FINAL["max_iter"]})
+    spec = Spec("mlp", {**NETWORK_SIZE, **best})
     return booster_job(spark, folder, spec, "mlp_search_job", out=out,
                        report={"best_setting": _setting_text(best), "mean_fold_auc": score,
                                "ignored_settings": MLP_IGNORED})
@@ -291,11 +289,6 @@ def _family_search(family: str, space: dict, m_df: DataFrame, cols, n_iter: int,
     return tuning.best_of(results)
 
 
-def _final(base: dict, best: dict) -> dict:
-    """The winner's settings; where the search used short fits (``base``), with the final number of trees or iterations."""
-    return {**base, **best, **{k: v for k, v in FINAL.items() if k in base}}
-
-
 def _forest_effective(s: dict) -> dict:
     return {k: v for k, v in s.items() if k != "min_split"}
 
@@ -318,10 +311,10 @@ LEADERBOARD = {
     "logistic": ("logistic", LOGISTIC_SPACE, None, {}),
     "naive_bayes": ("naive_bayes", NB_SPACE, None, {}),
     "leafwise": ("gradient_boosting", {k: LEAFWISE_SPACE[k] for k in ("rate", "leaves", "min_leaf")},
-                 _leafwise_effective, {"trees": SEARCH_TREES}),
-    "depthwise": ("depthwise", DEPTHWISE_SPACE, None, {"trees": SEARCH_TREES, "colsample": 0.8}),
-    "symmetric": ("symmetric", SYMMETRIC_SPACE, None, {"trees": SEARCH_TREES}),
-    "neural_network": ("mlp", MLP_SPACE, None, {"max_iter": SEARCH_ITERATIONS}),
+                 _leafwise_effective, BOOSTER_SIZE),
+    "depthwise": ("depthwise", DEPTHWISE_SPACE, None, {**BOOSTER_SIZE, "colsample": 0.8}),
+    "symmetric": ("symmetric", SYMMETRIC_SPACE, None, BOOSTER_SIZE),
+    "neural_network": ("mlp", MLP_SPACE, None, NETWORK_SIZE),
 }
 
 
@@ -330,7 +323,7 @@ def tune_families(m: Matrix, fit: DataFrame, families: dict, n_iter: int = 15, s
     out = {}
     for name, (family, space, eff, base) in families.items():
         best, score = _family_search(family, space, fit, m.feature_cols, n_iter, 3, "auc", seed, base, eff)
-        params = _final(base, eff(best) if eff else best)
+        params = {**base, **(eff(best) if eff else best)}
         out[name] = (Spec(family, params), score, best)
     return out
 
@@ -410,7 +403,7 @@ VOTE_FAMILIES = {
     "gradient_boosting": ("gradient_boosting", BOOSTING_SPACE, None, {}),
     "random_forest": ("random_forest", FOREST_GRID, _forest_effective, {}),
     "svm": ("svm", SVM_SPACE, None, {}),
-    "neural_network": ("mlp", MLP_SPACE, None, {"max_iter": SEARCH_ITERATIONS}),
+    "neural_network": ("mlp", MLP_SPACE, None, NETWORK_SIZE),
 }
 
 
@@ -418,7 +411,7 @@ def _search_refit_label(spark, m: Matrix, test: DataFrame, families: dict, n_ite
     labels, report = {}, {}
     for name, (family, space, eff, base) in families.items():
         best, score = _family_search(family, space, m.df, m.feature_cols, n_iter, 3, "accuracy", seed, base, eff)
-        spec = Spec(family, _final(base, eff(best) if eff else best))
+        spec = Spec(family, {**base, **(eff(best) if eff else best)})
         ts = tuning.fit_and_score(spec, m.df, test, m.feature_cols, seed, keep=[ID])
         path = _out(spark, job, out, f"labels_{name}")
         write_labels(_labels(ts, 0.5), path)
@@ -449,9 +442,9 @@ def four_model_vote_job(spark: SparkSession, folder: str, out: str | None = None
 def mlp_and_booster_search_job(spark: SparkSession, folder: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Log-revenue recipe; network and booster searches by 3-fold accuracy; labels per model."""
     m, test = _recipe_matrices(spark, folder, recipes.log_features)
-    families = {"neural_network": ("mlp", MLP_SPACE, None, {"max_iter": SEARCH_ITERATIONS}),
+    families = {"neural_network": ("mlp", MLP_SPACE, None, NETWORK_SIZE),
                 "booster": ("gradient_boosting", {k: LEAFWISE_SPACE[k] for k in LEAFWISE_SPACE},
-                            _leafwise_effective, {"trees": SEARCH_TREES})}
+                            _leafwise_effective, BOOSTER_SIZE)}
     labels, report = _search_refit_label(spark, m, test, families, 40, "mlp_and_booster_search_job", out, seed)
     _write_report(spark, _out(spark, "mlp_and_booster_search_job", out, "report"), report)
     result = None
@@ -491,7 +484,7 @@ def clean_and_forest_job(spark: SparkSession, folder: str, out: str | None = Non
         s = tuning.fit_and_score(PRESETS[name], fit, hold, m.feature_cols, seed)
         board.append((name, metrics.accuracy(s, "y", ["score"]).collect()[0]["accuracy"]))
     folded = stratified_folds(fit, "y", ID, 3, seed).cache()
-    results = tuning.search("random_forest", tuning.grid(SMALL_FOREST_GRID), folded, m.feature_cols, 3,
+    results = tuning.search("random_forest", tuning.grid(FOREST_GRID), folded, m.feature_cols, 3,
                             "accuracy", seed=seed, effective=_forest_effective)
     best, score = tuning.best_of(results)
     spec = Spec("random_forest", _forest_effective(best))
