@@ -1,11 +1,11 @@
 """Encode whole texts with a byte-level BPE tokenizer and decode them again, encoding every distinct
 chunk of text once.
 
-Text is cut where its content says so: in front of every run of white space. Each chunk is known by a
+Text is cut where its content says so: in front of white space. Each chunk is known by a
 rolling hash, so chunks that documents share are encoded once per worker and copied afterwards. A chunk
 join is exact when the character before it is certainly not white space, since no token reaches across
-such a place and nothing behind it depends on what came before. Every other join is repaired: the two
-chunks are merged and encoded anew, until the joins that are left agree with encoding the text as one.
+such a place and nothing behind it depends on what came before. Cuts are made at such places only, so the
+chunks' tokens in a row are those of the whole text, and no join needs a repair.
 """
 
 from __future__ import annotations
