@@ -1,7 +1,7 @@
 """Group near copies: texts whose sets of five-word shingles have a Jaccard similarity of at least 0.8.
 
-Signatures are made by throwing darts. Each shingle owns a region, one unit of weight wide, along an axis
-of ranks. Hashes of the shingle alone say how many darts hit its region up to some rank, where, and which
+Signatures are made by throwing darts. Each shingle owns a region as wide as its weight, here 1, along an
+axis of ranks. Hashes of the shingle alone say how many darts hit its region up to some rank, where, and which
 coordinate of the signature each belongs to. A document keeps the earliest dart of each coordinate, so two
 documents agree in a coordinate with a probability equal to their similarity. The number of darts looked
 at depends on the length of the signature, not on signature times text.
@@ -50,8 +50,9 @@ def _level(number: int) -> tuple[int, int, np.ndarray]:
     return low, top - low, np.cumsum(law)
 
 
-def _throw(signature: np.ndarray, elements: np.ndarray, owner: np.ndarray, number: int) -> None:
-    """Put the earliest darts of one level of ranks into the signatures of the elements' owners."""
+def _throw(signature: np.ndarray, elements: np.ndarray, owner: np.ndarray, number: int, width_used: np.ndarray | None = None) -> None:
+    """Put the earliest darts of one level of ranks into the signatures of the elements' owners. Of each region
+    only the share ``width_used`` counts, or all of it."""
     low, width, law = _level(number)
     seed = mix(elements ^ np.uint64((number + 1) * BASE % 2**64))
     darts = np.searchsorted(law, (seed >> np.uint64(11)) * 2.0**-53)
@@ -60,14 +61,35 @@ def _throw(signature: np.ndarray, elements: np.ndarray, owner: np.ndarray, numbe
     turn = np.arange(int(darts.sum())) - np.repeat(np.cumsum(darts) - darts, darts)
     dart = mix(np.repeat(seed[hit], darts) + (turn.astype(np.uint64) + np.uint64(1)) * np.uint64(BASE))
     rank = np.uint64(low) + mix(dart) % np.uint64(width)
-    np.minimum.at(signature.reshape(-1), np.repeat(owner[hit], darts) * COORDINATES + (dart % np.uint64(COORDINATES)).astype(np.int64), rank)
+    owner = np.repeat(owner[hit], darts)
+    if width_used is not None:
+        inside = (mix(dart ^ np.uint64(BASE)) >> np.uint64(11)) * 2.0**-53 < np.repeat(width_used[hit], darts)
+        dart, rank, owner = dart[inside], rank[inside], owner[inside]
+    np.minimum.at(signature.reshape(-1), owner * COORDINATES + (dart % np.uint64(COORDINATES)).astype(np.int64), rank)
 
 
-def signatures(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
+def signatures(elements: np.ndarray, first: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
     """One row of earliest ranks for each set ``elements[first[i]:first[i + 1]]``; repeats do not count.
-    An empty set has no darts."""
+    An empty set has no darts.
+
+    With ``weights``, one for each element, two sets agree in a coordinate with a probability equal to the
+    sum of their smaller weights over the sum of their larger ones. Only proportions matter, so weights can
+    be scaled; those of a set must sum to 0 or to at least 0.5. Without, every element weighs 1.
+    """
     size = np.diff(first)
     owner = np.repeat(np.arange(len(size)), size)
+    share = None
+    if weights is not None:
+        sums = np.bincount(owner, weights, len(size))
+        if ((sums > 0) & (sums < 0.5)).any():
+            raise ValueError("the weights of a set sum to less than 0.5: scale all weights up")
+        # A region is made of cells of width 1, the last of which may be used in part.
+        cells = np.ceil(weights).astype(np.int64)
+        cell = np.arange(int(cells.sum())) - np.repeat(np.cumsum(cells) - cells, cells)
+        share = np.minimum(np.repeat(weights, cells) - cell, 1.0)
+        elements, owner = np.repeat(elements, cells), np.repeat(owner, cells)
+        elements = np.where(cell > 0, mix(elements + cell.astype(np.uint64) * np.uint64(BASE)), elements)
+        size = np.bincount(owner, minlength=len(size))
     signature = np.full((len(size), COORDINATES), NO_DART)
     level = np.ceil(np.log2(np.maximum(16384 / np.maximum(size, 1), 1))).astype(int)
     number = 0
@@ -76,7 +98,7 @@ def signatures(elements: np.ndarray, first: np.ndarray) -> np.ndarray:
         if not open_sets.any():
             return signature
         use = open_sets[owner]
-        _throw(signature, elements[use], owner[use], number)
+        _throw(signature, elements[use], owner[use], number, None if share is None else share[use])
         number += 1
 
 

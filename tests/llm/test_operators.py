@@ -7,6 +7,7 @@ import os
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -91,6 +92,19 @@ def test_near_copies_have_the_components_of_all_similar_pairs(docs, rows):
     assert near_dedup.drop_near_copies(docs).count() == len(classes)
 
 
+def test_signatures_agree_as_often_as_weighted_sets_do():
+    source = np.random.default_rng(1)
+    elements = source.integers(0, 2**63, 300).astype(np.uint64)
+    found = []
+    for _ in range(20):
+        a, b = source.uniform(0, 3, (2, 300))
+        x, y = near_dedup.signatures(np.tile(elements + np.uint64(len(found)), 2), np.array([0, 300, 600]), np.concatenate([a, b]))
+        found.append((x == y).mean() - np.minimum(a, b).sum() / np.maximum(a, b).sum())
+    assert abs(np.mean(found)) < 0.03
+    first = np.array([0, 100, 300])
+    assert (near_dedup.signatures(elements, first) == near_dedup.signatures(elements, first, np.ones(300))).all()
+
+
 def test_repeated_passages_go_and_nothing_else(docs, rows):
     split = [(r[0], (r[1] or "").encode().split()) for r in rows]
     seen = Counter(tuple(w[i : i + 35]) for _, w in split for i in range(len(w) - 34))
