@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retainlab.llm import bpe, decontamination, exact_dedup, language, near_dedup, passage_dedup, sharding, token_counts, toxicity
+from retainlab.llm import (alignment, bpe, decontamination, exact_dedup, language, near_dedup, passage_dedup, rank_queue, sharding,
+                           token_counts, toxicity)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -66,3 +67,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every web page; likelihoods are learned from the documents' languages."""
     return language.identify(_table(spark, folder, "pages"), _table(spark, folder, "documents"))
+
+
+def rank_table_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids by the table of merge ranks, and of the bytes that they decode to."""
+    coded = rank_queue.encode_and_decode(_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.tiktoken"))
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How the byte-level and the sentencepiece tokens of every document end together, and how common such pairs are."""
+    pair = tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model")
+    aligned = alignment.align(_table(spark, folder, "documents"), *pair)
+    # The groups are replaced by their digest before anything is written.
+    short = aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
+    scored = alignment.score_links(short, *pair)
+    return scored.select("doc_id", "n_a", "n_b", F.col("n_links").alias("n_groups"), "n_links", "n_best", "count_sum", "groups_sha256")
