@@ -40,19 +40,21 @@ def ordinal_codes(levels: Mapping[str, Sequence[str]] = ORDINAL_LEVELS) -> dict[
     return {c: list_position(c, lv) for c, lv in levels.items()}
 
 
+def first_levels(df: DataFrame, cols: Sequence[str], period: str) -> dict[str, list[tuple]]:
+    """Distinct values per column with the first ``period`` that has them, sorted by code point, null last."""
+    found: dict[str, list] = {c: [] for c in cols}
+    for r in unpivot_levels(df, cols, [period]).groupBy("column_name", "level").agg(F.min(period).alias("first")).collect():
+        found[r["column_name"]].append((r["level"], r["first"]))
+    return {c: sorted(v, key=lambda x: (x[0] is None, x[0] or "")) for c, v in found.items()}
+
+
 def fit_levels(df: DataFrame, cols: Sequence[str], include_null: bool) -> dict[str, list]:
     """Distinct values per column, sorted by code point, null last when included.
 
     One unpivot and one distinct; only the levels reach the Spark driver.
     """
-    long = unpivot_levels(df.select(*cols), cols)
-    if not include_null:
-        long = long.where(F.col("level").isNotNull())
-    found: dict[str, list] = {c: [] for c in cols}
-    for r in long.distinct().collect():
-        found[r["column_name"]].append(r["level"])
-    return {c: sorted(v for v in found[c] if v is not None) + ([None] if None in found[c] else [])
-            for c in cols}
+    found = first_levels(df.withColumn("_period", F.lit(0)), cols, "_period")
+    return {c: [v for v, _ in values if include_null or v is not None] for c, values in found.items()}
 
 
 def one_hot_exprs(levels: Mapping[str, Sequence], sep: str = "=") -> list[tuple[Column, str]]:

@@ -157,31 +157,16 @@ def global_rank(df: DataFrame, order: Sequence[tuple[str, bool]], group_cols: Se
     return ranked.drop(*sort_cols, *bcols, "__one", "__one_before", "__one_total")
 
 
-def value_counts_with_ranks(long_df: DataFrame, group_cols: Sequence[str], value_col: str,
-                            bucket_col: str, weight_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct values per group with their counts and the count of smaller values.
-
-    ``long_df`` has one row per observation with its bucket. Returns one row per
-    (group, value) with ``cnt``, ``cnt_before``, ``cnt_total`` and, for each weight
-    column, its sum, ``_before`` and ``_total``.
-    """
-    group_cols = list(group_cols)
-    aggs = [F.count(F.lit(1)).alias("cnt")] + [F.sum(w).alias(w) for w in weight_cols]
-    counted = long_df.groupBy(*group_cols, bucket_col, value_col).agg(*aggs)
-    return prefix_sums(counted, group_cols, [bucket_col], [F.col(value_col)], ["cnt", *weight_cols])
-
-
 def _covers(rank: Column) -> Column:
     """True on the distinct value whose run of sorted positions contains the 0-based ``rank``."""
     return (F.col("cnt_before") <= rank) & (rank < F.col("cnt_before") + F.col("cnt"))
 
 
-def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
-                    rows: int | None = None, name_col: str = "column_name") -> DataFrame:
-    """Linearly interpolated quantiles (position p(n-1)) of each column, per ``by`` group.
+def value_counts(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), rows: int | None = None,
+                 name_col: str = "column_name") -> DataFrame:
+    """How often each value of each column occurs per ``by`` group: (by..., column, bucket, value, cnt).
 
-    NaN and null are skipped. Returns one row per (by..., column) with ``n`` and
-    ``q0``, ``q1``, ... for the requested probabilities, in order.
+    NaN and null are skipped. Buckets keep the order of values within a column.
     """
     by, cols = list(by), list(cols)
     n = rows if rows is not None else df.count()
@@ -191,7 +176,13 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     long = bucketed.select(*by, F.explode(F.array(*[
         F.struct(F.lit(c).alias(name_col), F.col(b).alias("bucket"), F.col(c).alias("value"))
         for c, b in zip(cols, bcols)])).alias("kv")).select(*by, "kv.*").where(F.col("value").isNotNull())
-    ranked = value_counts_with_ranks(long, [*by, name_col], "value", "bucket")
+    return long.groupBy(*by, name_col, "bucket", "value").agg(F.count(F.lit(1)).alias("cnt"))
+
+
+def quantiles_of_counts(counts: DataFrame, probs: Sequence[float], by: Sequence[str] = (),
+                        name_col: str = "column_name") -> DataFrame:
+    """Linearly interpolated quantiles (position p(n-1)) from ``value_counts``, one row per (by..., column)."""
+    ranked = prefix_sums(counts, [*by, name_col], ["bucket"], [F.col("value")], ["cnt"])
     aggs = []
     for i, p in enumerate(probs):
         pos = F.lit(float(p)) * (F.col("cnt_total") - 1)
@@ -203,3 +194,13 @@ def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
     return grouped.select(*by, name_col, "n", *[
         (F.col(f"__lo{i}") + F.col(f"__fr{i}") * (F.col(f"__hi{i}") - F.col(f"__lo{i}"))).alias(f"q{i}")
         for i in range(len(probs))])
+
+
+def exact_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float], by: Sequence[str] = (),
+                    rows: int | None = None, name_col: str = "column_name") -> DataFrame:
+    """Linearly interpolated quantiles (position p(n-1)) of each column, per ``by`` group.
+
+    NaN and null are skipped. Returns one row per (by..., column) with ``n`` and
+    ``q0``, ``q1``, ... for the requested probabilities, in order.
+    """
+    return quantiles_of_counts(value_counts(df, cols, by, rows, name_col), probs, by, name_col)

@@ -9,9 +9,12 @@ kept as documented on each recipe.
 from __future__ import annotations
 
 import json
+import math
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retainlab.functions import features as fx
@@ -19,6 +22,7 @@ from retainlab.functions.scales import (ORDINAL_LEVELS, RATING_A, RATING_A_DEFAU
                                         STAGE, STAGE_DEFAULT, lookup)
 from retainlab.operators import clean, encode
 from retainlab.operators.encode import Features
+from retainlab.operators.ranks import quantiles_of_counts, value_counts
 from retainlab.sources.founders import ID, LABEL, NOMINAL_COLUMNS, NUMERIC_COLUMNS, RATING_COLUMNS, TIME
 
 DERIVED = ["age_at_founding", "tenure_ratio", "unhappy_overtime"]
@@ -68,19 +72,64 @@ class StandardState:
         return cls.from_json(spark.read.text(path).collect()[0]["value"])
 
 
+def _numbers_as_doubles(df: DataFrame) -> DataFrame:
+    """A whole-number column can be filled with a half median only as double."""
+    return df.withColumns({c: F.col(c).cast("double") for c in NUMERIC_COLUMNS})
+
+
+def _filled_scale(periods: list[Row], column: str, median: float | None) -> tuple[float | None, float]:
+    """Mean and population deviation of a column whose nulls hold ``median``, merged from the periods' own.
+
+    A deviation of 0 becomes 1.
+    """
+    parts = [(p[f"{column}__n"], p[f"{column}__mean"], p[f"{column}__var"]) for p in periods if p[f"{column}__n"]]
+    if median is None:
+        return None, 1.0
+    if min(p[f"{column}__min"] for p in periods if p[f"{column}__n"]) == max(p[f"{column}__max"] for p in periods if p[f"{column}__n"]):
+        return median, 1.0
+    parts.append((sum(p["rows"] - p[f"{column}__n"] for p in periods), median, 0.0))
+    n = sum(k for k, _, _ in parts)
+    mean = sum(k * m for k, m, _ in parts) / n
+    return mean, math.sqrt(sum(k * (v + (m - mean) ** 2) for k, m, v in parts) / n)
+
+
+def fit_standard_before(train: DataFrame, cuts: Sequence[datetime | None]) -> list[StandardState]:
+    """For each cut the state fitted on the rows recorded before it; all rows count for a cut of None.
+
+    ``cuts`` ascend. Rows are summed up per period between two cuts, and the periods are merged: counts of
+    values for the medians, moments for the scales, first periods for the levels. So the table is read as
+    often for ten cuts as for one.
+    """
+    last = len(cuts) - 1
+    passed = [F.when(F.col(TIME) >= F.lit(c), 1).otherwise(0) for c in cuts if c is not None]
+    d = _numbers_as_doubles(with_derived(train)).withColumn("_period", sum(passed, F.lit(0))).where(F.col("_period") <= last)
+    moments = d.groupBy("_period").agg(F.count("*").alias("rows"), *[
+        e.alias(f"{c}__{name}") for c in STANDARD_NUMERICS for name, e in
+        (("n", F.count(c)), ("mean", F.avg(c)), ("var", F.var_pop(c)), ("min", F.min(c)), ("max", F.max(c)))]).collect()
+    counts = value_counts(d, STANDARD_NUMERICS, ["_period"], rows=sum(r["rows"] for r in moments))
+    if last:
+        counts = counts.withColumn("_period", F.explode(F.sequence("_period", F.lit(last)))).groupBy(
+            "_period", "column_name", "bucket", "value").agg(F.sum("cnt").alias("cnt"))
+    medians = {(r["_period"], r["column_name"]): r["q0"] for r in quantiles_of_counts(counts, [0.5], ["_period"]).collect()}
+    levels = encode.first_levels(d, NOMINAL_COLUMNS, "_period")
+    states = []
+    for i in range(last + 1):
+        own = {c: medians.get((i, c)) for c in STANDARD_NUMERICS}
+        known = [r for r in moments if r["_period"] <= i]
+        states.append(StandardState(
+            medians=own, scaler={c: _filled_scale(known, c, own[c]) for c in STANDARD_NUMERICS},
+            levels={c: [v for v, first in found if first <= i] for c, found in levels.items()}))
+    return states
+
+
 def fit_standard(train: DataFrame) -> StandardState:
     """Fit medians, scaling and one-hot levels on cleaned training rows (all rows count)."""
-    d = with_derived(train)
-    medians = clean.exact_medians(d, STANDARD_NUMERICS)
-    filled = clean.fill_values(d.select(*STANDARD_NUMERICS), medians)
-    scaler = encode.fit_scaler(filled, STANDARD_NUMERICS)
-    levels = encode.fit_levels(train, NOMINAL_COLUMNS, include_null=True)
-    return StandardState(medians=medians, scaler=scaler, levels=levels)
+    return fit_standard_before(train, [None])[0]
 
 
 def apply_standard(state: StandardState, df: DataFrame) -> tuple[DataFrame, Features]:
     """Apply the shared recipe with a fitted state: one projection, no aggregation."""
-    d = clean.fill_values(with_derived(df), state.medians)
+    d = clean.fill_values(_numbers_as_doubles(with_derived(df)), state.medians)
     feats = Features()
     exprs = []
     for c in STANDARD_NUMERICS:

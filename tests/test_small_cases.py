@@ -188,9 +188,10 @@ def test_split_and_folds_are_exact_and_repeatable(spark):
         assert max(sizes) - min(sizes) <= 1
 
 
-def test_class_quotas_sum_to_total():
-    q = class_quotas({0: 6629, 1: 5371}, 2400)
-    assert sum(q.values()) == 2400 and abs(q[1] - 0.2 * 5371) <= 1
+@pytest.mark.parametrize("counts, want", [({0: 6629, 1: 5371}, {0: 1326, 1: 1074}), ({0: 39, 1: 2}, {0: 8, 1: 1}), ({0: 35, 1: 6}, {0: 7, 1: 2}),
+                                          ({0: 10, 1: 5}, {0: 2, 1: 1}), ({}, {})])
+def test_class_quotas_round_each_share(counts, want):
+    assert class_quotas(counts, 0.2) == want
 
 
 def test_blend_weight_grid_and_search(spark):
