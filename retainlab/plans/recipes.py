@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from retainlab.functions import features as fx
@@ -127,9 +127,19 @@ def fit_standard(train: DataFrame) -> StandardState:
     return fit_standard_before(train, [None])[0]
 
 
+def filled_numbers(df: DataFrame, medians: dict) -> DataFrame:
+    """``df`` with the derived features, and the ten numerics as doubles without nulls."""
+    return clean.fill_values(_numbers_as_doubles(with_derived(df)), medians)
+
+
+def unscaled_features() -> dict[str, Column]:
+    """The recipe's number features as expressions over ``filled_numbers``, before scaling."""
+    return {c: F.col(c) for c in STANDARD_NUMERICS} | encode.ordinal_codes(ORDINAL_LEVELS)
+
+
 def apply_standard(state: StandardState, df: DataFrame) -> tuple[DataFrame, Features]:
     """Apply the shared recipe with a fitted state: one projection, no aggregation."""
-    d = clean.fill_values(_numbers_as_doubles(with_derived(df)), state.medians)
+    d = filled_numbers(df, state.medians)
     feats = Features()
     exprs = []
     for c in STANDARD_NUMERICS:

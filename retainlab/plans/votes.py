@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from retainlab.operators import labels
 from retainlab.session import work_path
-from retainlab.sources.founders import (ID, LABEL, LABELS_FILE_SCHEMA, read_model_predictions, read_raw,
+from retainlab.sources.founders import (ID, LABEL, LABELS_FILE_SCHEMA, read_label_files, read_model_predictions, read_raw,
                                         table_path, write_labels)
 
 log = logging.getLogger(__name__)
@@ -60,3 +60,19 @@ def prediction_vote_job(spark: SparkSession, folder: str, out: str | None = None
     path = out or work_path(spark, "prediction_vote_job", "ensemble_labels")
     write_labels(result, path)
     return spark.read.schema(LABELS_FILE_SCHEMA).option("header", True).csv(path)
+
+
+def vote_label_files(spark: SparkSession, paths: dict[str, str], out: str) -> DataFrame:
+    """Vote the label files at ``paths`` (by model, in order) and write the ensemble's labels file to ``out``.
+
+    The first file present is the template: founders found only in later files are left out. ``n_files``
+    counts the files that name a founder and ``n_left`` those that say 'Left'; a tie gives 'Stayed'. A model
+    counts once, however often its file repeats a line.
+    """
+    found, models = read_label_files(spark, paths)
+    votes = found.groupBy(ID).agg(
+        F.size(F.collect_set("model")).alias("n_files"), F.size(F.collect_set(F.when(F.col(LABEL) == "Left", F.col("model")))).alias("n_left"),
+        F.max(F.col("model") == models[0]).alias("listed"))
+    result = votes.where("listed").select(ID, "n_files", "n_left", F.when(F.col("n_left") > F.col("n_files") - F.col("n_left"), "Left").otherwise("Stayed").alias(LABEL))
+    write_labels(result, out)
+    return result

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql.types import (DoubleType, LongType, StringType, StructField, St
 
 from retainlab.functions.tokens import normalise_missing
 
+log = logging.getLogger(__name__)
+
 ID = "founder_id"
 LABEL = "retention_status"
 TIME = "recorded_at"
@@ -91,24 +96,24 @@ def read_model_predictions(spark: SparkSession, path: str) -> DataFrame:
     return read_raw(spark, path, MODEL_PREDICTIONS_SCHEMA)
 
 
-def read_label_files(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """Label files (CSV with a header: founder_id, retention_status), tagged by model name.
+def read_label_files(spark: SparkSession, paths: dict[str, str]) -> tuple[DataFrame, list[str]]:
+    """Label files (CSV with a header: founder_id, retention_status) tagged by model, and the models found.
 
-    Absent files are skipped; if none exists the read fails.
+    An absent file is skipped with a warning; if none exists the read fails.
     """
-    frames = []
+    frames = {}
     for model, path in paths.items():
         try:
             frame = spark.read.schema(LABELS_FILE_SCHEMA).option("header", True).csv(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            log.warning("no label file of model %s at %s; it is skipped", model, path)
             continue
-        frames.append(frame.select(F.lit(model).alias("model"), ID, LABEL))
+        frames[model] = frame.select(F.lit(model).alias("model"), ID, LABEL)
     if not frames:
         raise FileNotFoundError("no label file exists among: " + ", ".join(paths.values()))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, frames.values()), list(frames)
 
 
 def write_labels(df: DataFrame, path: str, single_file: bool = False) -> str:
