@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retainlab.llm.text import SPACE, VALUE, Memo, pieces, running_state, stretch, text_blocks
+from retainlab.llm.text import SPACE, Memo, pieces, text_blocks, text_keys
 
 #: Encoded chunks that one Python worker keeps: about 40 bytes each.
 MOST_CHUNKS = 2_000_000
@@ -108,7 +108,7 @@ class ChunkCoder:
             joins = _exact_joins(np.concatenate([np.full(3, 32, np.uint8), data])) - 3
             start = np.union1d(joins, begins[size > 0])
             end = np.append(start[1:], len(data))[: len(start)]
-            index = self._chunks(stretch(running_state(VALUE[data]), start, end), text, start, end)
+            index = self._chunks(text_keys(text, start, end), text, start, end)
             length = self.length[index]
             ids.append(gather(self.ids, self.start[index], length))
             sums = np.concatenate([[0], np.cumsum(length)])

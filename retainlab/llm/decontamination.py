@@ -2,9 +2,8 @@
 
 Both sides are hashed through spaced seeds: fixed masks that look at 6 of 10 consecutive words and ignore
 the others. Equal hashes give a hit, and around each hit the two texts are laid side by side and compared
-word for word. The four masks together hit every passage of 13 or 20 words in which a fifth of the words
-at most was replaced. Items of fewer than 10 words have masks of their own, which look at all their words or
-leave out one. Words are compared in lower case and without ASCII punctuation.
+word for word. The four masks together hit every passage of 13 words or more in which a fifth of the words
+at most was replaced, but for some of 15 words. Those items and shorter ones have masks of their own. Words are compared in lower case and without ASCII punctuation.
 
 The benchmark is a set of queries put to all documents. It is sent to the executors in blocks of bounded
 size, so it may grow without limit.
@@ -25,6 +24,8 @@ from retainlab.llm.text import BASE, BLOCK, mix, plain, word_hashes
 #: The word positions that each mask looks at.
 MASKS = ((0, 5, 6, 7, 8, 9), (0, 3, 4, 7, 8, 9), (0, 1, 2, 3, 5, 9), (0, 2, 3, 5, 8, 9))
 SPAN = 10
+#: Lengths of items that have replacements which all these masks miss.
+MISSED = (10, 11, 12, 15)
 #: A leak is a stretch of this many words (or a whole shorter item) of which SAME are identical.
 STRETCH_WORDS = 25
 SAME = 0.8
@@ -43,6 +44,13 @@ def _short_masks(length: int) -> list[tuple[int, ...]]:
     return [every, *(every[:j] + every[j + 1 :] for j in every if (length - 1) / length >= SAME)]
 
 
+def _run_masks(length: int) -> list[tuple[int, ...]]:
+    """Masks of neighbouring words that cut an item into one run more than words may differ, so one run is whole."""
+    runs = length - math.ceil(SAME * length - 1e-9) + 1
+    cuts = [length * i // runs for i in range(runs + 1)]
+    return [tuple(range(a, b)) for a, b in zip(cuts, cuts[1:])]
+
+
 def _seeds(words: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """The hash of the words that a mask looks at, with its first one at every position."""
     count = max(0, len(words) - (mask[-1] - mask[0]))
@@ -61,23 +69,27 @@ class Passages:
         self.index = []
         for mask in MASKS:
             self._add(mask, np.flatnonzero(inner + SPAN <= length[owner]), owner)
+        for missed in np.unique(length[np.isin(length, MISSED)]).tolist():
+            for mask in _run_masks(missed):
+                self._add(mask, self.first[:-1][length == missed], owner)
         for short in np.unique(length[(length > 0) & (length < SPAN)]).tolist():
             for mask in _short_masks(short):
-                self._add(mask, self.first[:-1][length == short], owner)
+                self._add(mask, self.first[:-1][length == short], owner, sure=True)
 
-    def _add(self, mask: tuple[int, ...], at: np.ndarray, owner: np.ndarray) -> None:
-        """Index what a mask sees when it is laid on the benchmark's words at the places ``at``."""
+    def _add(self, mask: tuple[int, ...], at: np.ndarray, owner: np.ndarray, sure: bool = False) -> None:
+        """Index what a mask sees when it is laid on the benchmark's words at the places ``at``. A hit of a
+        ``sure`` mask is a leak."""
         seeds = _seeds(self.words, mask)[at + mask[0]]
         order = np.argsort(seeds, kind="stable")
         seen = np.zeros(1 << 20, bool)
         seen[seeds >> np.uint64(44)] = True
-        self.index.append((mask, seeds[order], at[order] + mask[0], owner[at[order]], seen))
+        self.index.append((mask, seeds[order], at[order] + mask[0], owner[at[order]], seen, sure))
 
     def find(self, texts: list[bytes]) -> list[list[tuple[int, float, int]]]:
         """For each text the items found in it: id, share of identical words, and first word."""
         words, first = _words(texts)
         hits = [np.zeros((0, 3), np.int64)]
-        for mask, keys, places, owners, seen in self.index:
+        for mask, keys, places, owners, seen, sure in self.index:
             seeds = _seeds(words, mask)
             at = np.flatnonzero(seen[seeds >> np.uint64(44)])
             low, high = np.searchsorted(keys, seeds[at], "left"), np.searchsorted(keys, seeds[at], "right")
@@ -87,7 +99,7 @@ class Passages:
             text = np.searchsorted(first, at, "right") - 1
             inside = at + mask[-1] - mask[0] < first[text + 1]
             found = np.stack([text, owners[entry], at - places[entry]], 1)[inside]
-            if mask not in MASKS:
+            if sure:
                 # All places where a short item's mask fits are equally good: the last one stands for them.
                 found = found[len(found) - 1 - np.unique(found[::-1, :2], axis=0, return_index=True)[1]]
             hits.append(found)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retainlab.llm.shared import written
+from retainlab.llm.shared import numbered, written
 
 HEAD_CHARS = 64
 
@@ -30,6 +30,8 @@ def _with_content(docs: DataFrame, text_col: str) -> DataFrame:
     sizes = docs.select(_length(text).alias("_n"), _head(text).alias("_h"))
     lengths = sizes.groupBy("_n").count().where("count > 1").select("_n")
     heads = sizes.join(lengths, "_n", "left_semi").groupBy("_n", "_h").count().where("count > 1").select("_n", "_h", F.lit(True).alias("_shared"))
+    # Written first, so that Spark can broadcast it or split a group that holds many rows.
+    heads = written(heads, "heads")
     rows = docs.withColumns({"_n": _length(text), "_h": _head(text)}).join(heads, ["_n", "_h"], "left")
     content = F.struct("_n", "_h", F.when(F.col("_shared"), F.sha2(text, 256)).alias("sha256"))
     return rows.select(*[F.col(f"`{c}`") for c in docs.columns], content.alias("_content"))
@@ -41,8 +43,9 @@ def drop_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     A null text counts as empty, and a null id as smaller than any other. Of rows with the same id and
     text any one stays.
     """
-    order = Window.partitionBy("_content").orderBy(F.col(id_col).desc_nulls_last())
-    return _with_content(docs, text_col).withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place", "_content")
+    rows, (key, text) = numbered(docs, id_col, text_col)
+    order = Window.partitionBy("_content").orderBy(F.col(key).desc_nulls_last())
+    return _with_content(rows, text).withColumn("_place", F.row_number().over(order)).where("_place = 1").drop("_place", "_content").toDF(*docs.columns)
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -57,10 +60,10 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
         F.col(id_col).alias("id"), "_content", F.coalesce("_content.sha256", F.sha2(text, 256)).alias("sha"), F.spark_partition_id().alias("part"))
     cells = written(rows.groupBy("id", "_content", "sha", "part").agg(F.count("*").alias("n")), "copies")
     first = F.struct(F.col("id").isNotNull().alias("known"), F.col("id").alias("id"), F.col("part").alias("part"))
-    groups = cells.groupBy("_content").agg(F.sum("n").alias("group_size"), F.max(first).alias("first"))
+    groups = written(cells.groupBy("_content").agg(F.sum("n").alias("group_size"), F.max(first).alias("first")).where("_content.sha256 is not null"), "groups")
     alone = cells.where("_content.sha256 is null").select("id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha")
     shared = (
-        cells.where("_content.sha256 is not null").join(groups.where("_content.sha256 is not null"), "_content")
+        cells.where("_content.sha256 is not null").join(groups, "_content")
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n"))))
         .select("id", F.col("first.id").alias("keep_id"), "group_size",
                 (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("part") == F.col("first.part")) & (F.col("copy") == 1)).alias("kept"), "sha")

@@ -31,7 +31,32 @@ MOST_EVIDENCE = 40
 DECLARED_RIGHT = 0.9
 #: Pages that the next wider level counts for in a prior.
 PRIOR_WEIGHT = 5.0
-MARKUP = re.compile(rb"<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[^>]*>", re.S | re.I)
+#: Elements whose content is no text, by the pattern of their beginning and of their end.
+HIDDEN = [(re.compile(rb"<script\b", re.I), re.compile(rb"</script\s*>", re.I)), (re.compile(rb"<style\b", re.I), re.compile(rb"</style\s*>", re.I)),
+          (re.compile(rb"<!--"), re.compile(rb"-->"))]
+
+
+def without_markup(html: bytes) -> bytes:
+    """The page's text, with a space for each tag, comment, script and style.
+
+    One pass forward: an end that is missing once is not looked for again, so unclosed elements cost nothing.
+    """
+    parts, at, hidden = [], 0, HIDDEN
+    while (begin := html.find(b"<", at)) >= 0:
+        end = html.find(b">", begin) + 1
+        if not end:
+            break
+        for kind in hidden:
+            if opened := kind[0].match(html, begin):
+                close = kind[1].search(html, opened.end())
+                if close:
+                    end = close.end()
+                else:
+                    hidden = [x for x in hidden if x is not kind]
+                break
+        parts.append(html[at:begin])
+        at = end
+    return b" ".join([*parts, html[at:]])
 
 
 def _cells(text: bytes) -> np.ndarray:
@@ -101,13 +126,13 @@ def identify(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url
         for batch, texts in text_blocks(batches):
             found, own = [], []
             for text in texts:
-                cells = _cells(MARKUP.sub(b" ", text))
+                cells = _cells(without_markup(text))
                 total = table[cells].sum(axis=0) * min(1.0, MOST_EVIDENCE / max(len(cells), 1))
                 found.append((total - total.max()).tolist())
                 own.append(int(total.argmax()) if len(cells) else -1)
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, pa.list_(pa.float64())), pa.array(own, pa.int32())], names=["id", "host", "declared", "likelihood", "own"])
 
-    declared = F.lower(F.regexp_extract(html_col, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
+    declared = F.lower(F.regexp_extract(html_col, r"(?i)<html\b[^<>]*?\blang\s*=\s*[\"']?([a-z]+)", 1))
     id_type = pages.schema[id_col].dataType.simpleString()
     rows = written(
         pages.select(F.col(id_col).alias("id"), host(F.col(url_col)).alias("host"), F.nullif(declared, F.lit("")).alias("declared"), F.col(html_col).alias("text"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retainlab.llm.components import components
-from retainlab.llm.shared import written
+from retainlab.llm.shared import numbered, written
 from retainlab.llm.text import BASE, mix, shingles, text_blocks
 
 SHINGLE_WORDS = 5
@@ -243,5 +243,6 @@ def find_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs``, all columns, with one row for each class: the one with the largest id."""
-    order = Window.partitionBy("_label").orderBy(F.col(id_col).desc_nulls_last())
-    return _labelled(docs, text_col).withColumn("_place", F.row_number().over(order)).where("_place = 1").select(*[F.col(f"`{c}`") for c in docs.columns])
+    rows, (key, text) = numbered(docs, id_col, text_col)
+    order = Window.partitionBy("_label").orderBy(F.col(key).desc_nulls_last())
+    return _labelled(rows, text).withColumn("_place", F.row_number().over(order)).where("_place = 1").select(*rows.columns).toDF(*docs.columns)

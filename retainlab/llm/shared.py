@@ -20,3 +20,9 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, *cols: str) -> tuple[DataFrame, list[str]]:
+    """``df`` with its columns named by number, so that columns added to it clash with none, and the new names
+    of ``cols``. ``toDF(*df.columns)`` gives the old names back."""
+    return df.toDF(*[f"c{i}" for i in range(len(df.columns))]), [f"c{df.columns.index(c)}" for c in cols]

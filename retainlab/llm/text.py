@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -69,6 +70,18 @@ def stretch(state: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return mix((state[end] - state[start]) * _powers(max(21, (len(state) - 1).bit_length()))[1][start])
 
 
+#: From this length on, sums modulo 2**64 can give different texts of a regular build the same hash.
+LONG = 512
+
+
+def text_keys(text: bytes, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``text`` under which results are remembered: a long stretch is hashed by BLAKE2."""
+    keys = stretch(running_state(VALUE[np.frombuffer(text, np.uint8)]), start, end)
+    for i in np.flatnonzero(end - start >= LONG):
+        keys[i] = int.from_bytes(blake2b(text[start[i]:end[i]], digest_size=8).digest(), "little")
+    return keys
+
+
 def text_blocks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Slices of about BLOCK bytes of text, with their texts as UTF-8; a null text is empty."""
     for batch in batches:

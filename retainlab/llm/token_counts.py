@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retainlab.llm.text import Memo, Words, pieces, text_blocks
+from retainlab.llm.text import Memo, Words, pieces, text_blocks, text_keys
 
 #: Compiled gap transitions that one Python worker keeps: 16 bytes each.
 MOST_WORDS = 3_000_000
@@ -40,7 +40,7 @@ class CountingTransducer:
 
     def emitted(self, words: Words) -> np.ndarray:
         """The number that the transition at the end of each word emits."""
-        states = words.hashes()
+        states = text_keys(words.text, words.start, words.end)
         counts, known = self.memo.find(states)
         if known.all():
             return counts
