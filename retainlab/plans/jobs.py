@@ -32,14 +32,13 @@ from retainlab.sources.founders import ID, LABEL, LABELS_FILE_SCHEMA, read_found
 
 log = logging.getLogger(__name__)
 
-# Search spaces of the reference scripts, minus settings MLlib cannot honour (L1, L2, activation, rates of
-# the L-BFGS network, minimum split size of the forest), which are reported as ignored.
+# Search spaces of the tuned models, without settings that MLlib can't honour (L1, L2, activation and rates of
+# the L-BFGS network, minimum split size of the forest). Those are listed apart and reported as ignored.
 LEAFWISE_SPACE = {"rate": [0.01, 0.03, 0.05, 0.1], "leaves": [20, 31, 50, 70], "depth": [None, 6, 8, 10],
                   "min_leaf": [10, 20, 50, 100], "subsample": [0.6, 0.8, 1.0], "colsample": [0.6, 0.8, 1.0]}
 LEAFWISE_IGNORED = {"l1": [0, 0.1, 0.5, 1.0], "l2": [0, 0.1, 0.5, 1.0]}
-MLP_SPACE = {"hidden": [(32,), (64,), (128,), (256,), (32, 32), (64, 32), (64, 64), (128, 64), (128, 128),
-                        (256, 128), (256, 256), (128, 32), (256, 64), (64, 128), (32, 64), (128, 256)]}
-MLP_IGNORED = {"activation": ["relu", "tanh"], "alpha": [1e-4, 1e-3, 1e-2], "learning_rate_init": [1e-3, 1e-2]}
+MLP_SPACE = {"hidden": [(64,), (128,), (256,), (64, 32), (128, 64), (256, 128), (128, 128)]}
+MLP_IGNORED = {"activation": ["relu", "tanh"], "alpha": [1e-5, 1e-4, 1e-3, 1e-2], "learning_rate_init": [1e-4, 3e-4, 1e-3, 3e-3, 1e-2]}
 FOREST_GRID = {"trees": [100, 200], "depth": [10, 20, None], "min_split": [2, 5, 10], "min_leaf": [1, 2, 4]}
 BOOSTING_SPACE = {"trees": [100, 200, 300], "rate": [0.01, 0.05, 0.1], "depth": [3, 4, 5],
                   "subsample": [0.8, 0.9, 1.0]}
@@ -497,13 +496,14 @@ def clean_and_forest_job(spark: SparkSession, folder: str, out: str | None = Non
     return _read_labels(spark, path)
 
 
-def score_test_founders(spark: SparkSession, folder: str, out: str | None = None, t: float = 0.5) -> DataFrame:
-    """Fit the shared recipe and gradient-boosted trees on all training founders, save both, load them
-    and score the latest row of every test founder; scores and labels are written, replacing a rerun."""
+def score_test_founders(spark: SparkSession, folder: str, out: str | None = None, t: float = 0.5,
+                        preset: str = "gradient_boosting") -> DataFrame:
+    """Fit the shared recipe and the boosted trees of ``preset`` (gradient_boosting, leafwise, depthwise or
+    symmetric) on all training founders, save both, load them and score the latest row of every test founder; scores and labels are written, replacing a rerun."""
     from retainlab.streaming.jobs import fit_scoring_state, score_rows
     from pyspark.ml.classification import GBTClassificationModel
     base = _out(spark, "score_test_founders", out, "fitted", uuid.uuid4().hex)
-    state_path, model_path = fit_scoring_state(spark, folder, base)
+    state_path, model_path = fit_scoring_state(spark, folder, base, preset)
     state = recipes.StandardState.load(spark, state_path)
     model = GBTClassificationModel.load(model_path)
     scored = score_rows(state, model, latest_test_rows(spark, folder), t).select(ID, "score", LABEL)
