@@ -85,3 +85,14 @@ def test_vote_on_the_files_present(spark, tmp_path):
     assert written.count() == 3 and models == ["out"]
     with pytest.raises(FileNotFoundError):
         read_label_files(spark, {"a": f"{tmp_path}/a"})
+
+
+def test_holdout_counts_and_accuracy(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    train = read_founders(spark, table_path(folder, "founder_train"))
+    units = latest_labelled(train.where("founder_age >= 18 AND founder_age - years_with_startup >= 16")).select("y").toPandas()["y"]
+    r = evaluation.holdout_accuracy_report(spark, folder).collect()[0]
+    assert r["n_holdout"] == -(-len(units) // 5) and r["n_fit"] + r["n_holdout"] == len(units)
+    assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_holdout"]
+    assert abs(r["tp"] + r["fn"] - 0.2 * units.sum()) <= 1
+    assert r["accuracy"] == (r["tp"] + r["tn"]) / r["n_holdout"] > 0.55
