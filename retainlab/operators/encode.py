@@ -97,7 +97,10 @@ def scale_expr(c: Column | str, mean: float | None, sd: float) -> Column:
 
 
 def to_long(df: DataFrame, feats: Features, keep: Sequence[str]) -> DataFrame:
-    """One row per input row and feature: (keep..., feature, value)."""
-    pairs = [F.struct(F.lit(n).alias("feature"), F.col(c).cast("double").alias("value"))
-             for c, n in zip(feats.columns, feats.names)]
-    return df.select(*keep, F.explode(F.array(*pairs)).alias("kv")).select(*keep, "kv.feature", "kv.value")
+    """One row per input row and feature: (keep..., feature, value).
+
+    Only the numbers are exploded; each name is looked up by position in a constant list.
+    """
+    values = F.array(*[F.col(c).cast("double") for c in feats.columns])
+    names = F.array(*[F.lit(n) for n in feats.names])
+    return df.select(*keep, F.posexplode(values).alias("_at", "value")).select(*keep, names[F.col("_at")].alias("feature"), "value")
