@@ -499,7 +499,8 @@ def clean_and_forest_job(spark: SparkSession, folder: str, out: str | None = Non
 def score_test_founders(spark: SparkSession, folder: str, out: str | None = None, t: float = 0.5,
                         preset: str = "gradient_boosting") -> DataFrame:
     """Fit the shared recipe and the boosted trees of ``preset`` (gradient_boosting, leafwise, depthwise or
-    symmetric) on all training founders, save both, load them and score the latest row of every test founder; scores and labels are written, replacing a rerun."""
+    symmetric) on all training founders, save both, load them and score the latest row of every test founder.
+    Scores and labels are written, replacing those of an earlier run."""
     from retainlab.streaming.jobs import fit_scoring_state, score_rows
     from pyspark.ml.classification import GBTClassificationModel
     base = _out(spark, "score_test_founders", out, "fitted", uuid.uuid4().hex)
