@@ -1,8 +1,9 @@
-"""Correlation of features with a 0/1 label, without building indicator columns."""
+"""How features and pairs of levels go with a 0/1 label, without building indicator columns."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from retainlab.operators.encode import NULL_LEVEL_NAME
 from retainlab.operators.profile import unpivot_levels
 
+#: 97.5% point of the normal distribution, for intervals that hold 95%.
+Z95 = 1.96
+
 
 def _r(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
     """Pearson's correlation from sums of squares and products; null where a side is constant."""
@@ -45,3 +49,27 @@ def feature_correlations(df: DataFrame, numbers: Mapping[str, Column], nominals:
     found = _number_correlations(df, numbers, y).unionByName(_level_correlations(df, nominals, y))
     order = Window.orderBy(F.round(F.abs("r"), 9).desc_nulls_last(), "feature")
     return found.withColumn("rank", F.row_number().over(order))
+
+
+def wilson_lower(hits: Column, n: Column, z: float = Z95) -> Column:
+    """Lower end of the Wilson interval of the share ``hits / n``; 0 without hits."""
+    p = hits / n
+    low = (p + z * z / (2 * n) - z * F.sqrt(p * (1 - p) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    return F.when(hits == 0, 0.0).otherwise(low)
+
+
+def level_pair_rates(df: DataFrame, cols: Sequence[str], y: str) -> DataFrame:
+    """Rows and ``y`` = 1 rows of every pair of non-null levels that occurs in two of the columns, next to the rate
+    of each level alone.
+
+    Pairs are counted with partial sums, so the shuffle carries level pairs and not rows.
+    """
+    pairs = F.array(*[F.struct(F.lit(a).alias("column_a"), F.col(a).alias("level_a"), F.lit(b).alias("column_b"), F.col(b).alias("level_b"))
+                      for a, b in combinations(cols, 2)])
+    both = df.select(y, F.inline(pairs)).where("level_a IS NOT NULL AND level_b IS NOT NULL").groupBy("column_a", "level_a", "column_b", "level_b").agg(
+        F.count("*").alias("n"), F.sum(y).cast("long").alias("n_left"))
+    alone = unpivot_levels(df, cols, [y]).where("level IS NOT NULL").groupBy("column_name", "level").agg(F.avg(y).alias("rate"))
+    for side in "ab":
+        both = both.join(alone.toDF(f"column_{side}", f"level_{side}", f"alone_{side}"), [f"column_{side}", f"level_{side}"])
+    n, left = F.col("n"), F.col("n_left")
+    return both.select("column_a", "level_a", "column_b", "level_b", "n", "n_left", (left / n).alias("left_rate"), "alone_a", "alone_b", wilson_lower(left, n).alias("lower_bound"))

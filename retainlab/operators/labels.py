@@ -83,3 +83,26 @@ def attach_labels(template: DataFrame, labels: DataFrame, id_col: str = "founder
     joined = t.join(labels.select(id_col, F.col(label).alias("__new")), id_col, "left")
     value = F.coalesce(F.col("__new"), F.col("__template")) if keep_template else F.col("__new")
     return joined.select(id_col, value.alias(label))
+
+
+def label_faults(preds: DataFrame, template: DataFrame, id_col: str = "founder_id", label: str = "retention_status") -> DataFrame:
+    """(model, founder_id, lines, malformed, faults): what is wrong with each founder in each model's labels.
+
+    ``faults`` may hold 'unknown' (not in the template), 'repeated', 'conflicting' (called both 'Left' and
+    'Stayed') and 'malformed' (another text or null). A founder that the model never names has one row with
+    0 lines and the fault 'missing'.
+    """
+    left, stayed = F.count_if(F.col(label) == POSITIVE_LABEL), F.count_if(F.col(label) == NEGATIVE_LABEL)
+    named = preds.groupBy("model", id_col).agg(F.count("*").alias("lines"), (F.count("*") - left - stayed).alias("malformed"), ((left > 0) & (stayed > 0)).alias("_both"))
+    founders = named.groupBy(id_col).agg(F.collect_list(F.struct("model", "lines", "malformed", "_both")).alias("_named"))
+    # One row that names all models, so that those missing at a founder can be told.
+    models = F.broadcast(preds.agg(F.collect_set("model").alias("_models")))
+    all_founders = template.select(id_col, F.lit(True).alias("_listed")).join(founders, id_col, "full").crossJoin(models)
+    absent = F.array_except("_models", F.coalesce(F.col("_named.model"), F.array().cast("array<string>")))
+    missing = F.transform(F.when(F.col("_listed"), absent), lambda m: F.struct(
+        m.alias("model"), F.lit(0).cast("long").alias("lines"), F.lit(0).cast("long").alias("malformed"), F.lit(False).alias("_both")))
+    none = F.array().cast(founders.schema["_named"].dataType)
+    rows = all_founders.select(id_col, "_listed", F.inline(F.concat(F.coalesce("_named", none), F.coalesce(missing, none))))
+    kinds = {"missing": F.col("lines") == 0, "unknown": F.col("_listed").isNull(), "repeated": F.col("lines") > 1,
+             "conflicting": F.col("_both"), "malformed": F.col("malformed") > 0}
+    return rows.select("model", id_col, "lines", "malformed", F.array_compact(F.array(*[F.when(is_so, F.lit(kind)) for kind, is_so in kinds.items()])).alias("faults"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,3 +77,22 @@ def vote_label_files(spark: SparkSession, paths: dict[str, str], out: str) -> Da
     result = votes.where("listed").select(ID, "n_files", "n_left", F.when(F.col("n_left") > F.col("n_files") - F.col("n_left"), "Left").otherwise("Stayed").alias(LABEL))
     write_labels(result, out)
     return result
+
+
+def label_file_check_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Check every model's written labels against the expected layout: one row per model with its fault counts,
+    and ``accepted`` where there are none.
+
+    Writes ``faults`` (model, founder_id, kind) and ``models`` (the result) below ``out``, replacing earlier ones.
+    """
+    out = (out or work_path(spark, "label_file_check_job")).rstrip("/")
+    preds = read_model_predictions(spark, table_path(folder, "model_predictions"))
+    founders = work_path(spark, "label_file_check_job", "founders", uuid.uuid4().hex)
+    labels.label_faults(preds, _template(spark, folder)).write.parquet(founders)
+    checked = spark.read.parquet(founders)
+    checked.select("model", ID, F.explode("faults").alias("kind")).write.mode("overwrite").parquet(f"{out}/faults")
+    counts = {f"n_{kind}": F.count_if(F.array_contains("faults", kind)) for kind in ("missing", "unknown", "repeated", "conflicting")}
+    models = checked.groupBy("model").agg(F.sum("lines").alias("n_lines"), *[n.alias(c) for c, n in counts.items()], F.sum("malformed").alias("n_malformed"))
+    faults = sum((F.col(c) for c in [*counts, "n_malformed"]), F.lit(0))
+    models.withColumn("accepted", faults == 0).write.mode("overwrite").parquet(f"{out}/models")
+    return spark.read.parquet(f"{out}/models")

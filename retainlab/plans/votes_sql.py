@@ -45,3 +45,15 @@ WITH m AS ({MAJORITY_VOTE_SQL})
 SELECT t.founder_id, COALESCE(m.retention_status, t.retention_status) AS retention_status
 FROM submission_template t LEFT JOIN m USING (founder_id)
 """
+
+LABEL_FILE_CHECK_SQL = """
+WITH named AS (
+  SELECT model, founder_id, count(*) AS lines, count(*) FILTER (retention_status = 'Left') AS l, count(*) FILTER (retention_status = 'Stayed') AS s
+  FROM model_predictions GROUP BY ALL),
+counts AS (
+  SELECT model, CAST(sum(lines) AS BIGINT) AS n_lines, (SELECT count(*) FROM submission_template) - count(t.founder_id) AS n_missing,
+    count(*) - count(t.founder_id) AS n_unknown, count(*) FILTER (lines > 1) AS n_repeated, count(*) FILTER (l > 0 AND s > 0) AS n_conflicting,
+    CAST(sum(lines - l - s) AS BIGINT) AS n_malformed
+  FROM named LEFT JOIN submission_template t USING (founder_id) GROUP BY model)
+SELECT *, n_missing + n_unknown + n_repeated + n_conflicting + n_malformed = 0 AS accepted FROM counts
+"""
