@@ -28,9 +28,9 @@ def _with_content(docs: DataFrame, text_col: str) -> DataFrame:
     whole text, which is null where length and first characters already tell the text from all others."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     sizes = docs.select(_length(text).alias("_n"), _head(text).alias("_h"))
-    lengths = sizes.groupBy("_n").count().where("count > 1").select("_n")
+    # Both tables of shared groups are written first, so that Spark can broadcast them or split a large group.
+    lengths = written(sizes.groupBy("_n").count().where("count > 1").select("_n"), "lengths")
     heads = sizes.join(lengths, "_n", "left_semi").groupBy("_n", "_h").count().where("count > 1").select("_n", "_h", F.lit(True).alias("_shared"))
-    # Written first, so that Spark can broadcast it or split a group that holds many rows.
     heads = written(heads, "heads")
     rows = docs.withColumns({"_n": _length(text), "_h": _head(text)}).join(heads, ["_n", "_h"], "left")
     content = F.struct("_n", "_h", F.when(F.col("_shared"), F.sha2(text, 256)).alias("sha256"))
