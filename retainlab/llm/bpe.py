@@ -1,11 +1,12 @@
 """Encode whole texts with a byte-level BPE tokenizer and decode them again, encoding every distinct
 chunk of text once.
 
-Text is cut where its content says so: in front of white space. Each chunk is known by a
-rolling hash, so chunks that documents share are encoded once per worker and copied afterwards. A chunk
-join is exact when the character before it is certainly not white space, since no token reaches across
-such a place and nothing behind it depends on what came before. Cuts are made at such places only, so the
-chunks' tokens in a row are those of the whole text, and no join needs a repair.
+Texts are cut where a rolling hash of the last bytes says so, so equal passages are cut alike wherever they
+stand, and chunks that documents share are encoded once per worker and copied afterwards. Such a cut may fall
+inside a token. Each join is therefore repaired: from the cut, its stretch grows to both sides until it reaches
+places that no token can span and behind which nothing depends on what came before. There the tokens of the stretch
+agree with those of the chunks around it, and the stretch is encoded in place of the chunks' broken ends. Stretches
+are shared like chunks.
 """
 
 from __future__ import annotations
@@ -20,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retainlab.llm.text import SPACE, Memo, pieces, text_blocks, text_keys
+from retainlab.llm.text import SPACE, VALUE, Memo, pieces, running_state, stretch, text_blocks, text_keys
 
+#: Bytes that the rolling hash covers, and the bits of it that are 0 at a cut: one place in 4 is cut.
+ROLL_BYTES, CUT_BITS = 5, 2
 #: Encoded chunks that one Python worker keeps: about 40 bytes each.
 MOST_CHUNKS = 2_000_000
 
@@ -43,6 +46,22 @@ def _exact_joins(data: np.ndarray) -> np.ndarray:
     return at[((last > 0x20) & (last < 0x7F)) | two | three]
 
 
+def _rolling_cuts(state: np.ndarray) -> np.ndarray:
+    """Places behind which a chunk begins, by the hash of the bytes before them. ``state`` is the running state."""
+    end = np.arange(ROLL_BYTES, len(state))
+    return end[stretch(state, end - ROLL_BYTES, end) >> np.uint64(64 - CUT_BITS) == 0]
+
+
+def repaired_chunks(joins: np.ndarray, cuts: np.ndarray, size: int) -> np.ndarray:
+    """Where the chunks and the repaired stretches between them begin.
+
+    ``joins`` are the exact places, 0 the first of them. A cut at such a place needs no repair.
+    """
+    around = np.append(joins, size)
+    before = around[np.searchsorted(around, cuts, "right") - 1]
+    return np.union1d(before, around[np.searchsorted(around, cuts)])
+
+
 def _byte_alphabet() -> dict[str, int]:
     """The byte that each character of a byte-level vocabulary stands for: visible Latin-1 characters
     stand for themselves, and the other bytes follow from 256 on."""
@@ -105,8 +124,12 @@ class ChunkCoder:
             text = b"".join(parts)
             data = np.frombuffer(text, np.uint8)
             begins = np.cumsum(size) - size
-            joins = _exact_joins(np.concatenate([np.full(3, 32, np.uint8), data])) - 3
-            start = np.union1d(joins, begins[size > 0])
+            begun = begins[size > 0]
+            joins = np.union1d(_exact_joins(np.concatenate([np.full(3, 32, np.uint8), data])) - 3, begun)
+            cuts = _rolling_cuts(running_state(VALUE[data]))
+            # Chunks end with their text, where every join is exact.
+            start = np.union1d(repaired_chunks(joins, cuts, len(data)), begun)
+            start = start[start < len(data)]
             end = np.append(start[1:], len(data))[: len(start)]
             index = self._chunks(text_keys(text, start, end), text, start, end)
             length = self.length[index]
