@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retainlab.llm.shared import written
+from retainlab.llm.shared import join_counted, written
 from retainlab.llm.text import running_state, runs, stretch, text_blocks, word_hashes
 
 WINDOW_WORDS = 35
@@ -87,13 +87,14 @@ def repeated_windows(texts: DataFrame) -> DataFrame:
     ``texts`` has a hash as ``key`` and the text; repeated rows are copies."""
     index = texts.mapInArrow(_index, "anchor long, content long, key long, low int, high int")
     shared = index.groupBy("anchor").agg(F.count("*").alias("times"), F.min("content").alias("least"), F.max("content").alias("most")).where("times > 1")
-    found = written(index.drop("content").join(shared.select("anchor", (F.col("least") != F.col("most")).alias("edge")), "anchor").distinct(), "factors")
+    anchors = shared.select("anchor", "times", (F.col("least") != F.col("most")).alias("edge"))
+    found = written(join_counted(index.drop("content"), anchors, ["anchor"], "times").drop("times").distinct(), "factors")
 
     edges = found.where("edge").groupBy("key").agg(F.collect_list(F.struct("low", "high", "anchor")).alias("edges"))
     windows = written(texts.join(edges, "key").select("key", "text", "edges").mapInArrow(_edge_windows, "anchor long, window long, key long, low int"), "edge-windows")
-    again = windows.groupBy("anchor", "window").count().where("count > 1").select("anchor", "window")
+    again = windows.groupBy("anchor", "window").agg(F.count("*").alias("times")).where("times > 1")
     inner = found.where("not edge").select("key", "low", "high")
-    return inner.union(windows.join(again, ["anchor", "window"]).select("key", "low", F.col("low").alias("high")).distinct())
+    return inner.union(join_counted(windows, again, ["anchor", "window"], "times").select("key", "low", F.col("low").alias("high")).distinct())
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -126,5 +127,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     key = F.xxhash64(F.col(text_col)).alias("key")
     spans = repeated_windows(docs.select(key, F.col(text_col).alias("text"))).groupBy("key").agg(F.collect_list(F.struct("low", "high")).alias("spans"))
+    # Written first, so that Spark can broadcast it or split a text that many rows hold.
+    spans = written(spans, "spans")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), key)
     return rows.join(spans, "key", "left").select("id", "text", "spans").mapInArrow(cut, schema)
