@@ -46,6 +46,8 @@ def join_counted(rows: DataFrame, keys: DataFrame, on: list[str], count: str) ->
     marked = rows.join(F.broadcast(keys.where(hot).withColumnRenamed("_value", "_hot")), on, "left")
     # An odd number for rows of a hot key, so that they meet none of the others; copies differ by their task.
     deal = F.when(F.col("_hot").isNotNull(), F.xxhash64(*rows.columns, F.spark_partition_id()).bitwiseOR(F.lit(1))).otherwise(F.lit(0))
-    met = marked.withColumn("_deal", deal).join(keys.where(~hot).withColumn("_deal", F.lit(0).cast("long")), [*on, "_deal"], "left")
+    # Always 0, but no literal: the optimizer would drop it from the join's keys and deal rows by ``on`` alone.
+    others = keys.where(~hot).withColumn("_deal", (F.col(f"_value.{count}") < 0).cast("long"))
+    met = marked.withColumn("_deal", deal).join(others, [*on, "_deal"], "left")
     found = met.withColumn("_value", F.coalesce("_hot", "_value")).where(F.col("_value").isNotNull())
     return found.select(*rows.columns, *[F.col(f"_value.{c}").alias(c) for c in values])
