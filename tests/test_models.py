@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retainlab.operators import metrics, tuning
 from retainlab.operators.models import PRESETS, Spec, build, training_curve
+from retainlab.operators.split import stratified_folds
 from retainlab.plans import modeling
 
 
@@ -36,7 +37,6 @@ def test_shuffled_labels_give_chance_auc(spark, small):
     m = modeling.standard_matrix(spark, small)
     shuffled = m.df.withColumn("y", (F.xxhash64("founder_id", F.lit(5)) % 2 == 0).cast("int")) \
         .withColumn("label", F.col("y").cast("double"))
-    from retainlab.operators.split import stratified_folds
     folded = stratified_folds(shuffled, k=5, seed=3).cache()
     s = tuning.oof_scores(PRESETS["logistic"], folded, m.feature_cols, 5)
     assert abs(_auc(s) - 0.5) < 0.08
@@ -68,3 +68,9 @@ def test_gaussian_nb_table(spark, small):
     t = modeling.gaussian_naive_bayes(spark, small).collect()
     assert len(t) == 8
     assert abs(sum({r["y"]: r["prior"] for r in t}.values()) - 1) < 1e-12
+
+
+def test_few_fits_run_at_once_on_many_rows(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert tuning.fits_at_once(spark.range(cores * tuning.ROWS_PER_CORE)) == 2
+    assert tuning.fits_at_once(spark.range(10)) == tuning.PARALLELISM
