@@ -70,6 +70,21 @@ def test_gaussian_nb_table(spark, small):
     assert abs(sum({r["y"]: r["prior"] for r in t}.values()) - 1) < 1e-12
 
 
+def test_matrix_keeps_one_vector_per_founder_and_draws_folds_beside_it(spark, small):
+    m = modeling.standard_matrix(spark, small)
+    assert m.df.columns == ["founder_id", "y", "label", "features"]
+    whole = {(r["founder_id"], r["fold"]) for r in stratified_folds(m.df, k=5).select("founder_id", "fold").collect()}
+    assert {(r["founder_id"], r["fold"]) for r in m.folds(5).select("founder_id", "fold").collect()} == whole
+    fit, hold = m.split()
+    assert fit.count() + hold.count() == m.df.count() and fit.join(hold, "founder_id").count() == 0
+
+
+def test_feature_columns_come_back_out_of_the_vector(spark, small):
+    m = modeling.standard_matrix(spark, small)
+    row = tuning.with_feature_columns(m.df, m.feature_cols).first()
+    assert [row[c] for c in m.feature_cols] == list(row["features"].toArray())
+
+
 def test_few_fits_run_at_once_on_many_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tuning.fits_at_once(spark.range(cores * tuning.ROWS_PER_CORE)) == 2
