@@ -89,3 +89,11 @@ def test_few_fits_run_at_once_on_many_rows(spark):
     cores = spark.sparkContext.defaultParallelism
     assert tuning.fits_at_once(spark.range(cores * tuning.ROWS_PER_CORE)) == 2
     assert tuning.fits_at_once(spark.range(10)) == tuning.PARALLELISM
+
+
+def test_oof_scores_let_go_of_the_features(spark, small, monkeypatch):
+    made = []
+    build_matrix = modeling.standard_matrix
+    monkeypatch.setattr(modeling, "standard_matrix", lambda *a, **k: made.append(build_matrix(*a, **k)) or made[-1])
+    assert modeling.oof_scores(spark, small).count() == made[0].df.count()
+    assert not made[0].df.is_cached
