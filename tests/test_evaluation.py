@@ -96,3 +96,11 @@ def test_holdout_counts_and_accuracy(spark, data_dir):
     assert r["tp"] + r["fp"] + r["fn"] + r["tn"] == r["n_holdout"]
     assert abs(r["tp"] + r["fn"] - 0.2 * units.sum()) <= 1
     assert r["accuracy"] == (r["tp"] + r["tn"]) / r["n_holdout"] > 0.55
+
+
+def test_backtest_keeps_no_encoded_copy_of_the_founders(spark, data_dir, monkeypatch):
+    cached = []
+    fit_and_score = evaluation.tuning.fit_and_score
+    monkeypatch.setattr(evaluation.tuning, "fit_and_score", lambda spec, fit, *a, **k: cached.append(fit.is_cached) or fit_and_score(spec, fit, *a, **k))
+    evaluation.quarterly_backtest_job(spark, f"{data_dir}/sf0.001")
+    assert cached and not any(cached)
