@@ -19,3 +19,9 @@ def _rows(spark):
 def test_dedupe_deals_rows_out_first(spark):
     once = clean.dedupe(_rows(spark))
     assert once.count() == 3 and "REPARTITION_BY_COL" in _plan(once)
+
+
+def test_duplicates_are_counted_after_rows_are_dealt_out(spark):
+    counts = profile.duplicate_count(_rows(spark), "id")
+    assert tuple(counts.first()) == (2, 1)
+    assert "REPARTITION_BY_COL" in _plan(counts)
