@@ -12,11 +12,11 @@ def periods(df: DataFrame, key: str, time: str) -> DataFrame:
     """(key, version, valid_from, valid_to, changed, the other columns): one row per stretch of equal records.
 
     Of rows with the same key and time the greatest counts, by columns in order with null lowest. ``changed``
-    names the columns that differ from the period before. The last period has no ``valid_to``. Repeated rows
-    collapse before they are shuffled by key.
+    names the columns that differ from the period before. The last period has no ``valid_to``. Records are dealt
+    out by key first, so that no task sorts a whole file split.
     """
     state = [c for c in df.columns if c not in (key, time)]
-    records = df.groupBy(key, time).agg(F.max(F.struct(*state)).alias("_now"))
+    records = df.repartition(key).groupBy(key, time).agg(F.max(F.struct(*state)).alias("_now"))
     order = Window.partitionBy(key).orderBy(time)
     starts = records.withColumn("_before", F.lag("_now").over(order)).where(~F.col("_now").eqNullSafe(F.col("_before")))
     differing = [F.when(~F.col(f"_now.{c}").eqNullSafe(F.col(f"_before.{c}")), F.lit(c)) for c in state]

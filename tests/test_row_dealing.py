@@ -25,3 +25,10 @@ def test_duplicates_are_counted_after_rows_are_dealt_out(spark):
     counts = profile.duplicate_count(_rows(spark), "id")
     assert tuple(counts.first()) == (2, 1)
     assert "REPARTITION_BY_COL" in _plan(counts)
+
+
+def test_periods_shuffle_records_once(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "a"), (1, 3, "b"), (2, 1, None)], "k long, t long, c string").repartition(3)
+    got = history.periods(rows, "k", "t")
+    assert sorted((r["k"], r["version"], r["valid_from"], r["valid_to"]) for r in got.collect()) == [(1, 1, 1, 3), (1, 2, 3, None), (2, 1, 1, None)]
+    assert _plan(history.periods(spark.range(9).select("id", F.col("id").alias("t"), F.lit("a").alias("c")), "id", "t")).count("Exchange") == 1
