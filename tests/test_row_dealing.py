@@ -32,3 +32,10 @@ def test_periods_shuffle_records_once(spark):
     got = history.periods(rows, "k", "t")
     assert sorted((r["k"], r["version"], r["valid_from"], r["valid_to"]) for r in got.collect()) == [(1, 1, 1, 3), (1, 2, 3, None), (2, 1, 1, None)]
     assert _plan(history.periods(spark.range(9).select("id", F.col("id").alias("t"), F.lit("a").alias("c")), "id", "t")).count("Exchange") == 1
+
+
+def test_distinct_values_are_counted_without_repeating_rows(spark):
+    report = profile.data_health_report(_rows(spark))
+    assert {r["column_name"]: (r["non_null"], r["n_distinct"], r["duplicate_rows"]) for r in report.collect()} == {
+        "id": (5, 2, 2), "c": (2, 1, 2), "x": (5, 3, 2)}
+    assert "Expand" not in _plan(report)
