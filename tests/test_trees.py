@@ -40,3 +40,13 @@ def test_indicators_of_a_column_share_one_counter_slot(rows):
     x = np.array([r["features"].toArray() for r in rows.select("features").collect()])
     assert bins.rows == 1500 and len(bins.cuts) == 22
     assert len(Slots(bins).of(bins.of(x))) == 3
+
+
+def test_forest_repeats_and_finds_what_the_label_follows(rows):
+    forest = build(PRESETS["random_forest"].with_params(trees=12, depth=5), 1500, 22)
+    model = forest.fit(rows)
+    scores, label = _scores(model, rows), np.array([r["label"] for r in rows.orderBy("id").collect()])
+    assert (_scores(forest.fit(rows), rows) == scores).all()
+    assert scores[label == 1].mean() > scores[label == 0].mean() + 0.2
+    assert model.featureImportances.toArray().argmax() == 0
+    assert max(t.depth for t in model.trees) == 5
