@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import combinations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,16 +59,28 @@ def wilson_lower(hits: Column, n: Column, z: float = Z95) -> Column:
     return F.when(hits == 0, 0.0).otherwise(low)
 
 
-def level_pair_rates(df: DataFrame, cols: Sequence[str], y: str) -> DataFrame:
-    """Rows and ``y`` = 1 rows of every pair of non-null levels that occurs in two of the columns, next to the rate
-    of each level alone.
+def count_level_pairs(df: DataFrame, cols: Sequence[str], y: str) -> DataFrame:
+    """(column_a, level_a, column_b, level_b, n, n_left) for every pair of non-null levels in two of the columns.
 
-    Pairs are counted with partial sums, so the shuffle carries level pairs and not rows.
+    Each batch of rows is counted before its pairs become rows, so a row costs no row per pair of columns.
     """
-    pairs = F.array(*[F.struct(F.lit(a).alias("column_a"), F.col(a).alias("level_a"), F.lit(b).alias("column_b"), F.col(b).alias("level_b"))
-                      for a, b in combinations(cols, 2)])
-    both = df.select(y, F.inline(pairs)).where("level_a IS NOT NULL AND level_b IS NOT NULL").groupBy("column_a", "level_a", "column_b", "level_b").agg(
-        F.count("*").alias("n"), F.sum(y).cast("long").alias("n_left"))
+    def counted(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            for a, b in combinations(cols, 2):
+                found = pa.table([rows[a], rows[b], rows[y]], ["level_a", "level_b", "y"]).group_by(["level_a", "level_b"], use_threads=False).aggregate([([], "count_all"), ("y", "sum")])
+                names = [pa.array([c] * len(found), pa.string()) for c in (a, b)]
+                out = pa.table([names[0], found["level_a"], names[1], found["level_b"], found["count_all"], found["y_sum"]], ["column_a", "level_a", "column_b", "level_b", "n", "n_left"])
+                yield from out.to_batches()
+
+    parts = df.select(*cols, F.col(y).cast("long").alias(y)).mapInArrow(counted, "column_a string, level_a string, column_b string, level_b string, n long, n_left long")
+    return parts.where("level_a IS NOT NULL AND level_b IS NOT NULL").groupBy("column_a", "level_a", "column_b", "level_b").agg(F.sum("n").alias("n"), F.sum("n_left").alias("n_left"))
+
+
+def level_pair_rates(df: DataFrame, cols: Sequence[str], y: str) -> DataFrame:
+    """Rows and ``y`` = 1 rows of every pair of non-null levels that occurs in two of the columns, next to the rate
+    of each level alone."""
+    both = count_level_pairs(df, cols, y)
     alone = unpivot_levels(df, cols, [y]).where("level IS NOT NULL").groupBy("column_name", "level").agg(F.avg(y).alias("rate"))
     for side in "ab":
         both = both.join(alone.toDF(f"column_{side}", f"level_{side}", f"alone_{side}"), [f"column_{side}", f"level_{side}"])

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from retainlab.operators.association import wilson_lower
+from retainlab.operators.association import count_level_pairs, wilson_lower
 from retainlab.plans import reasons
 from retainlab.plans.intake import founder_intake_job
 from retainlab.sources.founders import STRING_COLUMNS
@@ -62,3 +62,12 @@ def test_reasons_explain_the_whole_score(spark, data_dir, tmp_path):
     assert left_over.max() - left_over.min() < 1e-6
     falls = rows.sort_values(["founder_id", "rank"]).groupby("founder_id")["contribution"].diff().dropna()
     assert (falls <= 0).all()
+
+
+def test_level_pairs_are_counted_before_they_become_rows(spark):
+    rows = spark.range(0, 6000, 1, 2).select((F.col("id") % 2).cast("string").alias("a"), F.when(F.col("id") % 3 > 0, (F.col("id") % 3).cast("string")).alias("b"),
+                                             F.lit("x").alias("c"), (F.col("id") % 2).alias("y"))
+    found = count_level_pairs(rows, ["a", "b", "c"], "y")
+    assert {tuple(r) for r in found.collect()} == {
+        *[("a", a, "b", b, 1000, 1000 * int(a)) for a in "01" for b in "12"], *[("a", a, "c", "x", 3000, 3000 * int(a)) for a in "01"], *[("b", b, "c", "x", 2000, 1000) for b in "12"]}
+    assert "Generate" not in found._jdf.queryExecution().optimizedPlan().toString()
