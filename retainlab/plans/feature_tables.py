@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from retainlab.functions import features as fx
 from retainlab.functions.scales import RATING_A, RATING_A_DEFAULT, RATING_B, RATING_B_DEFAULT, label_code, lookup
 from retainlab.operators import clean, encode
-from retainlab.operators.encode import Features
+from retainlab.operators.encode import Encoding
 from retainlab.plans import recipes
 from retainlab.sources.founders import (FOUNDER_TEST_SCHEMA, FOUNDER_TRAIN_SCHEMA, ID, LABEL, NOMINAL_COLUMNS,
                                         NUMERIC_COLUMNS, TIME, read_founders, read_model_predictions, read_raw,
@@ -37,8 +37,8 @@ def _both(spark, folder) -> DataFrame:
     return train.unionByName(test.select(*train.columns))
 
 
-def _long(wide: DataFrame, feats: Features) -> DataFrame:
-    return encode.to_long(wide, feats, LONG_KEYS).select(F.col("is_train").cast("int"), ID, TIME, "feature", "value")
+def _long(encoded: Encoding) -> DataFrame:
+    return encoded.long(LONG_KEYS).select(F.col("is_train").cast("int"), ID, TIME, "feature", "value")
 
 
 def read_founders_query(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,8 +134,7 @@ def one_hot_nominals(spark: SparkSession, folder: str) -> DataFrame:
     """One-hot indicators of the ten nominal columns, levels learned on training rows."""
     both = _both(spark, folder)
     levels = encode.fit_levels(_train(spark, folder), NOMINAL_COLUMNS, include_null=True)
-    wide, feats = recipes._assemble(both, encode.one_hot_exprs(levels))
-    return _long(wide, feats)
+    return _long(Encoding(both, [], encode.one_hot(levels)))
 
 
 DUMMY_COLUMNS = ["founder_gender", "founder_role", "education_background", "personal_status",
@@ -146,24 +145,21 @@ def dummy_encode(spark: SparkSession, folder: str) -> DataFrame:
     """Drop-first dummies of five nominal columns, levels from both tables."""
     both = _both(spark, folder)
     levels = encode.fit_levels(both, DUMMY_COLUMNS, include_null=False)
-    wide, feats = recipes._assemble(both, encode.dummy_exprs(levels))
-    return _long(wide, feats)
+    return _long(Encoding(both, [], encode.dummies(levels)))
 
 
 def standardize_numerics(spark: SparkSession, folder: str) -> DataFrame:
     """The seven numerics centred and scaled by training means and population deviations."""
     both = _both(spark, folder)
     stats = encode.fit_scaler(_train(spark, folder), NUMERIC_COLUMNS)
-    wide, feats = recipes._assemble(both, [(encode.scale_expr(c, *stats[c]), c) for c in NUMERIC_COLUMNS])
-    return _long(wide, feats)
+    return _long(Encoding(both, [(encode.scale_expr(c, *stats[c]), c) for c in NUMERIC_COLUMNS]))
 
 
 def standard_features(spark: SparkSession, folder: str) -> DataFrame:
     """The shared recipe fitted on training rows and applied to both tables."""
     train = _train(spark, folder)
     state = recipes.fit_standard(train)
-    wide, feats = recipes.apply_standard(state, _both(spark, folder))
-    return _long(wide, feats)
+    return _long(recipes.encode_standard(state, _both(spark, folder)))
 
 
 def _tagged(spark, folder):
@@ -172,24 +168,20 @@ def _tagged(spark, folder):
 
 def clipped_features(spark: SparkSession, folder: str) -> DataFrame:
     """The clipping recipe over both tables, long form."""
-    wide, feats = recipes.clipped_features(*_tagged(spark, folder))
-    return _long(wide, feats)
+    return _long(recipes.clipped_features(*_tagged(spark, folder)))
 
 
 def pruned_features(spark: SparkSession, folder: str) -> DataFrame:
     """The pruned recipe over both tables, long form."""
-    wide, feats = recipes.pruned_features(*_tagged(spark, folder))
-    return _long(wide, feats)
+    return _long(recipes.pruned_features(*_tagged(spark, folder)))
 
 
 def log_features(spark: SparkSession, folder: str) -> DataFrame:
     """The log-revenue recipe over both tables, long form."""
-    wide, feats = recipes.log_features(*_tagged(spark, folder))
-    return _long(wide, feats)
+    return _long(recipes.log_features(*_tagged(spark, folder)))
 
 
 def interaction_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """The interaction recipe over both tables, long form."""
-    wide, feats = recipes.interaction_features(*_tagged(spark, folder))
-    return _long(wide, feats)
+    return _long(recipes.interaction_features(*_tagged(spark, folder)))
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from retainlab.operators import encode
 from retainlab.plans import recipes
 from retainlab.sources.founders import FOUNDER_TRAIN_SCHEMA, ID, read_founders, table_path
 
@@ -41,3 +42,18 @@ def test_states_of_earlier_rows_equal_a_fit_on_those_rows(spark, data_dir):
         assert state.medians == alone.medians and state.levels == alone.levels
         for c, scale in state.scaler.items():
             assert scale == pytest.approx(alone.scaler[c], rel=1e-9)
+
+
+def test_features_are_the_same_as_rows_and_as_columns(spark):
+    df = spark.createDataFrame([(1, 1, 2.0, "a"), (2, 1, None, "b"), (3, 1, 5.0, None), (4, 0, 1.0, "new")], "id int, is_train int, x double, c string")
+    for features in (encode.one_hot({"c": ["a", "b", None]}), encode.dummies({"c": ["a", "b", "new"]})):
+        plain = encode.Encoding(df, [("x", "x"), (F.col("x") + 1, "more")], features)
+        wide, feats = plain.wide(["id", "is_train"])
+        known = encode.fit_scaler(wide.where("is_train = 1"), feats.columns)
+        scaled = plain.scaled("is_train = 1")
+        assert [v for s in scaled.scales for v in s] == pytest.approx([v for c in feats.columns for v in known[c]])
+        for encoded in (plain, scaled):
+            wide, feats = encoded.wide(["id"])
+            spread = {(r["id"], n): r[c] for r in wide.collect() for c, n in zip(feats.columns, feats.names)}
+            long = encoded.long(["id"])
+            assert {(r["id"], r["feature"]): r["value"] for r in long.collect()} == spread and long.count() == len(spread)
